@@ -76,3 +76,44 @@ def positions_by_window(df: DataFrame, keys: list[str], order: list[str | Column
     """
     w = Window.partitionBy(*keys).orderBy(*[_name(c) for c in order])
     return df.withColumn(name, F.row_number().over(w).cast(dtype))
+
+
+def latest_marked_within(df: DataFrame, keys: list[str], order: list[str | Column],
+                         marked: Column, values: list[str], prefix: str = "last_") -> DataFrame:
+    """For every row, ``values`` of the latest marked row at or before it within ``keys``.
+
+    This is ``last(value, ignorenulls) OVER (PARTITION BY keys ORDER BY ...)``
+    without sending a key to one task: with p = position among all rows and
+    r = position among rows of the same mark, a marked row is the r-th mark
+    and an unmarked row has p - r marks before it.  The k-th mark is then
+    found with an equi-join on (keys, k).  Rows before any mark get nulls.
+    """
+    flagged = df.withColumn("_mark", F.coalesce(marked, F.lit(False)))
+    every = positions_within(flagged, keys, order, name="_p_all", dtype="long")
+    typed = positions_within(every, keys + ["_mark"], order, name="_p_mark", dtype="long")
+    typed = typed.withColumn(
+        "_k", F.when(F.col("_mark"), F.col("_p_mark")).otherwise(F.col("_p_all") - F.col("_p_mark"))
+    )
+    marks = typed.filter(F.col("_mark")).select(
+        *keys, F.col("_p_mark").alias("_k"), *[F.col(v).alias(prefix + v) for v in values]
+    )
+    return typed.join(marks, keys + ["_k"], "left").drop("_mark", "_p_all", "_p_mark", "_k")
+
+
+def running_balance_within(df: DataFrame, keys: list[str], order: list[str | Column],
+                           up: Column, name: str = "balance") -> DataFrame:
+    """Running count of ``up`` rows minus the other rows, in ``order`` within ``keys``.
+
+    Each row is a +1 (``up`` true) or a -1.  With p = position among all rows
+    and r = position among rows of the same sign, the balance just after a
+    +1 row is 2r - p and after a -1 row p - 2r, so no key is gathered into a
+    single task.
+    """
+    flagged = df.withColumn("_up", up)
+    every = positions_within(flagged, keys, order, name="_p_all", dtype="long")
+    typed = positions_within(every, keys + ["_up"], order, name="_p_sign", dtype="long")
+    return typed.withColumn(
+        name,
+        F.when(F.col("_up"), 2 * F.col("_p_sign") - F.col("_p_all"))
+        .otherwise(F.col("_p_all") - 2 * F.col("_p_sign")).cast("long"),
+    ).drop("_up", "_p_all", "_p_sign")
