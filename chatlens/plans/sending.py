@@ -1,15 +1,17 @@
-"""Jobs over REST send requests: admission and appending with new ids."""
+"""Jobs over REST send requests: admission, appending with new ids, delivery."""
 
 from __future__ import annotations
 
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from chatlens.functions.ids import current_max_id
-from chatlens.operators import sends
+from chatlens.functions.ids import consecutive_ids, current_max_id
+from chatlens.operators import maintenance, sends
+from chatlens.plans.socket import SocketLogs
 from chatlens.session import work_path
-from chatlens.sources.tables import read_table, write_table
+from chatlens.sources.tables import read_table, write_table, written
 
 
 def admit_direct_messages_job(spark: SparkSession, root: str) -> DataFrame:
@@ -39,3 +41,57 @@ def append_messages_job(spark: SparkSession, root: str, messages_out: str | None
     target = messages_out or work_path(spark, "messages")
     write_table(new_rows.drop("seq"), target, mode="append")
     return new_rows
+
+
+def _numbered_sends(spark: SparkSession, root: str, out: str) -> tuple[DataFrame, DataFrame]:
+    """Every send request with its reason, and the accepted ones with new message ids."""
+    admitted = written(spark, sends.admit_sends(read_table(spark, root, "send_requests"),
+                                                read_table(spark, root, "chat_users"),
+                                                read_table(spark, root, "group_members")),
+                       f"{out}/admitted")
+    base = current_max_id(read_table(spark, root, "messages"))
+    accepted = admitted.filter(F.col("reason").isNull())
+    numbered = written(spark, consecutive_ids(accepted, "seq", base, id_col="message_id"),
+                       f"{out}/accepted")
+    return admitted, numbered
+
+
+def _append(numbered: DataFrame, target: str) -> None:
+    write_table(numbered.select(F.col("message_id").alias("id"), *sends.MESSAGE_FIELDS), target,
+                mode="append")
+
+
+def rest_send_batch_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Admit REST sends, store the accepted ones, deliver them and export wire frames.
+
+    Writes under ``out``: ``messages`` (the appended rows), ``deliveries``
+    (one row per send and open connection: where each frame goes) and
+    ``frames`` (each delivery's wire JSON line, a text folder).  Returns one row per request with
+    its reason, new message id and delivery count.
+    """
+    out = out or work_path(spark, "rest_send")
+    logs = SocketLogs(spark, root, f"{out}/work")
+    admitted, numbered = _numbered_sends(spark, root, out)
+    _append(numbered, f"{out}/messages")
+    deliveries = written(spark, sends.rest_deliveries(numbered, logs.members, logs.sessions),
+                         f"{out}/deliveries")
+    lines = deliveries.join(numbered.drop("reason"), ["seq", "message_id"]).select(
+        maintenance.wire_line(id_col="message_id").alias("value"))
+    write_table(lines, f"{out}/frames", fmt="text")
+    counts = deliveries.groupBy("seq").agg(F.count(F.lit(1)).alias("deliveries"))
+    return (admitted.select("seq", "reason")
+            .join(numbered.select("seq", "message_id"), "seq", "left")
+            .join(counts, "seq", "left")
+            .select("seq", "reason", "message_id",
+                    F.coalesce("deliveries", F.lit(0)).cast("long").alias("deliveries")))
+
+
+def rest_send_queued_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """REST sends with offline queueing: direct sends to offline users are stored PENDING."""
+    out = out or work_path(spark, "rest_send_queued")
+    logs = SocketLogs(spark, root, f"{out}/work")
+    admitted, numbered = _numbered_sends(spark, root, out)
+    queued = written(spark, sends.queued_status(numbered, logs.sessions), f"{out}/queued")
+    _append(queued, f"{out}/messages")
+    return (admitted.select("seq", "reason")
+            .join(queued.select("seq", "message_id", "status"), "seq", "left"))
