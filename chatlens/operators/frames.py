@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from chatlens.functions.frames_json import MAX_FRAME_BYTES, decode_frames
 from chatlens.functions.intervals import open_by_seq
 from chatlens.functions.ranking import latest_marked_within
+from chatlens.session import ship_package
 from chatlens.sources.tables import distinct_log
 
 TYPING = "typing"
@@ -25,6 +26,7 @@ def classify_frames(frames: DataFrame) -> DataFrame:
     or no type), ``structured``.  The size test runs in Spark, so oversize
     frames never reach the decoder.
     """
+    ship_package(frames.sparkSession)
     distinct = distinct_log(frames)
     small = F.octet_length("payload") <= MAX_FRAME_BYTES
     decoded = distinct.withColumn(
@@ -50,26 +52,34 @@ def in_session(classified: DataFrame, sessions: DataFrame) -> DataFrame:
     return classified.join(s, cond, "left_semi")
 
 
-def carry_recipient(classified: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Frames in session with the recipient target in force after each one.
+def carry_targets(framed: DataFrame, order: str = "seq") -> DataFrame:
+    """Add the target in force after each frame, in ``order`` within its connection.
 
     A ``set_recipient`` command with a non-zero user id targets that user;
     otherwise a non-zero group id targets that group; with both zero nothing
-    changes.  Each connection starts with no target and never shares one.
+    changes.
     """
-    framed = in_session(classified, sessions)
     setter = (F.col("class") == "command") & (
         (F.coalesce("cmd_user_id", F.lit(0)) != 0) | (F.coalesce("cmd_group_id", F.lit(0)) != 0))
     with_target = framed.withColumn(
         "target_id", F.when(F.col("cmd_user_id") != 0, F.col("cmd_user_id"))
         .otherwise(F.col("cmd_group_id"))
     ).withColumn("is_group", F.col("cmd_user_id") == 0)
-    carried = latest_marked_within(with_target, ["conn_id"], ["seq"], setter,
+    carried = latest_marked_within(with_target, ["conn_id"], [order], setter,
                                    ["target_id", "is_group"], prefix="carried_")
     return carried.drop("target_id", "is_group").withColumnRenamed(
         "carried_target_id", "target_id").withColumnRenamed("carried_is_group", "is_group")
 
 
+def carry_recipient(classified: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Frames in session with the recipient target in force after each one.
+
+    Each connection starts with no target and never shares one, not even
+    with other connections of the same user.
+    """
+    return carry_targets(in_session(classified, sessions))
+
+
 def resolve_frames(carried: DataFrame) -> DataFrame:
     """Structured and raw frames as messages from the connection's user at arrival time.
 

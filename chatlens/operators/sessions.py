@@ -42,43 +42,43 @@ def _first_after_open(events: DataFrame, opened: DataFrame, name: str) -> DataFr
     return after.groupBy("conn_id").agg(F.min(F.struct("seq", "ts")).alias(name))
 
 
-def _timeouts(conn_events: DataFrame, opened: DataFrame) -> DataFrame:
-    """Earliest pong deadline missed: the first liveness point with no pong < 60 s later.
-
-    Liveness points (the open, then pongs after it) are numbered per
-    connection and paired with their successor by an equi-join, so a
-    long-lived connection is not gathered into one task.
+def _timeouts(pongs: DataFrame, opened: DataFrame) -> DataFrame:
+    """Earliest missed pong deadline per connection, and its latest liveness point.
+
+    Liveness points are the carried point (the open, for a new connection)
+    and the pongs after it; the first point with no successor less than 60 s
+    later gives the deadline.  Points are numbered per connection and paired
+    with their successor by an equi-join, so a long-lived connection is not
+    gathered into one task.
     """
-    pongs = (distinct_log(conn_events).filter(F.col("kind") == "pong")
-             .join(opened.select("conn_id", "open_seq"), "conn_id")
-             .filter(F.col("seq") > F.col("open_seq")).select("conn_id", "seq", "ts"))
-    live = opened.select("conn_id", F.col("open_seq").alias("seq"),
-                         F.col("opened_at").alias("ts")).unionByName(pongs)
+    later = (pongs.join(opened.select("conn_id", "live_seq"), "conn_id")
+             .filter(F.col("seq") > F.col("live_seq")).select("conn_id", "seq", "ts"))
+    live = opened.select("conn_id", F.col("live_seq").alias("seq"),
+                         F.col("live_ts").alias("ts")).unionByName(later)
     numbered = positions_within(live, ["conn_id"], ["seq"], name="_n", dtype="long")
     nxt = numbered.select("conn_id", (F.col("_n") - 1).alias("_n"), F.col("ts").alias("_next_ts"))
     deadline = F.col("ts") + F.expr(f"INTERVAL {PONG_WAIT_SECONDS} SECONDS")
-    missed = (numbered.join(nxt, ["conn_id", "_n"], "left")
-              .filter(F.col("_next_ts").isNull() | (F.col("_next_ts") >= deadline)))
-    return missed.groupBy("conn_id").agg(F.min(deadline).alias("deadline"))
-
-
-def connection_sessions(conn_events: DataFrame, frames: DataFrame,
-                        as_of: dt.datetime | None = None) -> DataFrame:
-    """One session per opened connection with its end (or nulls while still open).
-
-    ``as_of`` is the time up to which the logs are complete (by default the
-    latest ``ts`` in either log); a pong deadline after it has not passed
-    yet.  Repeated log rows count once.  At equal times a missed deadline
-    comes before an event, as reads at the deadline already fail.
+    paired = numbered.join(nxt, ["conn_id", "_n"], "left")
+    missed = paired.filter(F.col("_next_ts").isNull() | (F.col("_next_ts") >= deadline))
+    return (missed.groupBy("conn_id").agg(F.min(deadline).alias("deadline"))
+            .join(live.groupBy("conn_id").agg(F.max(F.struct("seq", "ts")).alias("_last")),
+                  "conn_id"))
+
+
+def sessions_from(opened: DataFrame, conn_events: DataFrame, frames: DataFrame,
+                  as_of: dt.datetime | None) -> DataFrame:
+    """Ends of the given open connections from the events that follow.
+
+    ``opened`` has ``conn_id, user_id, open_seq, opened_at`` and the latest
+    liveness point known so far, ``live_seq, live_ts`` (the open itself for
+    a new connection).  ``conn_events`` and ``frames`` are the events after
+    that point, repeats removed.  The result adds ``end_seq, ended_at,
+    end_reason`` (null while open as of ``as_of``) and the new liveness point.
     """
-    if as_of is None:
-        as_of = latest_event_time(conn_events, frames)
-    opened = opens(conn_events)
-    ev = distinct_log(conn_events)
-    closes = _first_after_open(ev.filter(F.col("kind") == "close"), opened, "c")
-    big = distinct_log(frames).filter(F.octet_length("payload") > MAX_FRAME_BYTES)
+    closes = _first_after_open(conn_events.filter(F.col("kind") == "close"), opened, "c")
+    big = frames.filter(F.octet_length("payload") > MAX_FRAME_BYTES)
     oversize = _first_after_open(big.select("conn_id", "seq", "ts"), opened, "x")
-    timeouts = _timeouts(conn_events, opened)
+    timeouts = _timeouts(conn_events.filter(F.col("kind") == "pong"), opened)
     as_of_col = F.lit(as_of).cast("timestamp") if as_of is not None else F.lit(None).cast("timestamp")
     cand = (
         opened.join(closes, "conn_id", "left").join(oversize, "conn_id", "left")
@@ -100,9 +100,28 @@ def connection_sessions(conn_events: DataFrame, frames: DataFrame,
     return cand.withColumn("e", end).select(
         "conn_id", "user_id", "open_seq", "opened_at", F.col("e.s").alias("end_seq"),
         F.col("e.t").alias("ended_at"), F.col("e.why").alias("end_reason"),
+        F.coalesce(F.col("_last.seq"), F.col("live_seq")).alias("live_seq"),
+        F.coalesce(F.col("_last.ts"), F.col("live_ts")).alias("live_ts"),
     )
 
 
+def connection_sessions(conn_events: DataFrame, frames: DataFrame,
+                        as_of: dt.datetime | None = None) -> DataFrame:
+    """One session per opened connection with its end (or nulls while still open).
+
+    ``as_of`` is the time up to which the logs are complete (by default the
+    latest ``ts`` in either log); a pong deadline after it has not passed
+    yet.  Repeated log rows count once.  At equal times a missed deadline
+    comes before an event, as reads at the deadline already fail.
+    """
+    if as_of is None:
+        as_of = latest_event_time(conn_events, frames)
+    opened = opens(conn_events).withColumn("live_seq", F.col("open_seq")).withColumn(
+        "live_ts", F.col("opened_at"))
+    found = sessions_from(opened, distinct_log(conn_events), distinct_log(frames), as_of)
+    return found.select(*SESSION_COLUMNS)
+
+
 def presence(sessions: DataFrame) -> DataFrame:
     """Each user's open-session count just after every session start and end.
 

@@ -56,3 +56,31 @@ def work_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for tables a job writes."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/chatlens-work/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (as ``--py-files`` would).
+
+    Jobs with a pandas UDF need ``chatlens`` on the executors.  When it is
+    not installed there, a zip of the package is added to the context once.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="chatlens-py-"), "chatlens.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    path = os.path.join(folder, name)
+                    zf.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)

@@ -26,10 +26,37 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
         reader = spark.readStream.schema(schema).format(fmt)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return reader.load(path)
+        if is_directory(spark, path):
+            return reader.load(path)
+        # A table kept as one file: stream the folder, picking that file only.
+        return reader.option("pathGlobFilter", path.rsplit("/", 1)[-1]).load(root)
     return spark.read.schema(schema).format(fmt).load(path)
 
 
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_path(spark, path)
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_path(spark, path)
+    return fs.exists(hpath)
+
+
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path`` (works on any Hadoop file system)."""
+    fs, hpath = _fs_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
+
+
 def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, root, name) for name in names]
 
