@@ -6,9 +6,10 @@ so a hot key is spread over many tasks; each task numbers its slice, and a
 small table of slice sizes (one row per key and partition it touches) turns
 the local numbers into positions within the key.
 
-The numbered slices are checkpointed to the shared checkpoint folder: both
-the slice sizes and the rows must see one and the same range split, and a
-recomputation after a lost executor must not renumber rows.
+The numbered slices are checkpointed to the shared checkpoint folder (kept
+in memory only while the checkpoint is written): both the slice sizes and
+the rows must see one and the same range split, and a recomputation after a
+lost executor must not renumber rows.
 """
 
 from __future__ import annotations
@@ -26,27 +27,67 @@ def _name(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# A key group above this many rows is spread over tasks by range; below it a
+# plain window sorts each group in one task.  Override with the session
+# setting ``chatlens.hotKeyRows``.
+HOT_KEY_ROWS = 2_000_000
+
+
+def hot_key_rows(df: DataFrame, hot_rows: int | None) -> int:
+    if hot_rows is not None:
+        return hot_rows
+    return int(df.sparkSession.conf.get("chatlens.hotKeyRows", str(HOT_KEY_ROWS)))
+
+
+def has_hot_key(df: DataFrame, keys: list[str], hot_rows: int | None = None) -> bool:
+    """Whether some key group holds more rows than one task should sort.
+
+    One partial aggregate over the key columns; with no keys the whole frame
+    is one group.
+    """
+    limit = hot_key_rows(df, hot_rows)
+    if not keys:
+        return True
+    largest = df.groupBy(*keys).count().agg(F.max("count")).first()[0]
+    return (largest or 0) > limit
+
+
 def positions_within(df: DataFrame, keys: list[str], order: list[str | Column],
                      name: str = "position", total: str | None = None,
-                     partitions: int | None = None, dtype: str = "int") -> DataFrame:
+                     partitions: int | None = None, dtype: str = "int",
+                     hot_rows: int | None = None) -> DataFrame:
     """Add ``name`` = 1, 2, ... within each ``keys`` group in ``order``.
 
     ``order`` columns (plain names sort ascending; pass ``F.col(c).desc()``
     for descending) must make rows unique within a key, and keys must be
     non-null.  With ``total`` set, also add the size of each key's group.
+    Small groups use a window; when a group exceeds the hot-key bound the
+    range split below is used.
     """
+    if not has_hot_key(df, keys, hot_rows):
+        w = Window.partitionBy(*keys).orderBy(*[_name(c) for c in order])
+        out = df.withColumn(name, F.row_number().over(w).cast(dtype))
+        if total:
+            out = out.withColumn(total, F.count(F.lit(1)).over(Window.partitionBy(*keys)))
+        return out
     spark = df.sparkSession
     checkpoint_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     sort_cols = [F.col(k) for k in keys] + [_name(c) for c in order]
+    # Without a fixed count, adaptive execution may merge neighbouring ranges,
+    # which keeps every slice a contiguous run of the order.
+    split = (df.repartitionByRange(partitions, *sort_cols) if partitions
+             else df.repartitionByRange(*sort_cols))
     ranged = (
-        df.repartitionByRange(max(1, n), *sort_cols)
+        split
         .sortWithinPartitions(*sort_cols)
         .withColumn("_mono", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright("_mono", _INDEX_BITS))
         .withColumn("_idx", F.col("_mono").bitwiseAND(F.lit(_INDEX_MASK)))
         .drop("_mono")
-    ).checkpoint(eager=True)
+    ).persist()
+    numbered = ranged.checkpoint(eager=True)
+    ranged.unpersist()
+    ranged = numbered
     slices = ranged.groupBy("_part", *keys).agg(
         F.min("_idx").alias("_first"), F.count(F.lit(1)).alias("_n")
     )
@@ -79,7 +120,8 @@ def positions_by_window(df: DataFrame, keys: list[str], order: list[str | Column
 
 
 def latest_marked_within(df: DataFrame, keys: list[str], order: list[str | Column],
-                         marked: Column, values: list[str], prefix: str = "last_") -> DataFrame:
+                         marked: Column, values: list[str], prefix: str = "last_",
+                         hot_rows: int | None = None) -> DataFrame:
     """For every row, ``values`` of the latest marked row at or before it within ``keys``.
 
     This is ``last(value, ignorenulls) OVER (PARTITION BY keys ORDER BY ...)``
@@ -89,8 +131,18 @@ def latest_marked_within(df: DataFrame, keys: list[str], order: list[str | Colum
     found with an equi-join on (keys, k).  Rows before any mark get nulls.
     """
     flagged = df.withColumn("_mark", F.coalesce(marked, F.lit(False)))
-    every = positions_within(flagged, keys, order, name="_p_all", dtype="long")
-    typed = positions_within(every, keys + ["_mark"], order, name="_p_mark", dtype="long")
+    if not has_hot_key(flagged, keys, hot_rows):
+        w = Window.partitionBy(*keys).orderBy(*[_name(c) for c in order]).rowsBetween(
+            Window.unboundedPreceding, Window.currentRow)
+        last = F.last(F.when(F.col("_mark"), F.struct(*[F.col(v) for v in values])),
+                      ignorenulls=True).over(w)
+        out = flagged.withColumn("_last", last)
+        for v in values:
+            out = out.withColumn(prefix + v, F.col(f"_last.{v}"))
+        return out.drop("_mark", "_last")
+    every = positions_within(flagged, keys, order, name="_p_all", dtype="long", hot_rows=0)
+    typed = positions_within(every, keys + ["_mark"], order, name="_p_mark", dtype="long",
+                             hot_rows=0)
     typed = typed.withColumn(
         "_k", F.when(F.col("_mark"), F.col("_p_mark")).otherwise(F.col("_p_all") - F.col("_p_mark"))
     )
@@ -101,7 +153,8 @@ def latest_marked_within(df: DataFrame, keys: list[str], order: list[str | Colum
 
 
 def running_balance_within(df: DataFrame, keys: list[str], order: list[str | Column],
-                           up: Column, name: str = "balance") -> DataFrame:
+                           up: Column, name: str = "balance",
+                           hot_rows: int | None = None) -> DataFrame:
     """Running count of ``up`` rows minus the other rows, in ``order`` within ``keys``.
 
     Each row is a +1 (``up`` true) or a -1.  With p = position among all rows
@@ -110,8 +163,14 @@ def running_balance_within(df: DataFrame, keys: list[str], order: list[str | Col
     single task.
     """
     flagged = df.withColumn("_up", up)
-    every = positions_within(flagged, keys, order, name="_p_all", dtype="long")
-    typed = positions_within(every, keys + ["_up"], order, name="_p_sign", dtype="long")
+    if not has_hot_key(flagged, keys, hot_rows):
+        w = Window.partitionBy(*keys).orderBy(*[_name(c) for c in order]).rowsBetween(
+            Window.unboundedPreceding, Window.currentRow)
+        step = F.when(F.col("_up"), F.lit(1)).otherwise(F.lit(-1))
+        return flagged.withColumn(name, F.sum(step).over(w).cast("long")).drop("_up")
+    every = positions_within(flagged, keys, order, name="_p_all", dtype="long", hot_rows=0)
+    typed = positions_within(every, keys + ["_up"], order, name="_p_sign", dtype="long",
+                             hot_rows=0)
     return typed.withColumn(
         name,
         F.when(F.col("_up"), 2 * F.col("_p_sign") - F.col("_p_all"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatlens.functions.frames_json import MAX_FRAME_BYTES
-from chatlens.functions.ranking import positions_within, running_balance_within
+from chatlens.functions.ranking import running_balance_within
 from chatlens.sources.tables import distinct_log
 
 PONG_WAIT_SECONDS = 60
@@ -46,23 +46,32 @@ def _timeouts(pongs: DataFrame, opened: DataFrame) -> DataFrame:
     """Earliest missed pong deadline per connection, and its latest liveness point.
 
     Liveness points are the carried point (the open, for a new connection)
-    and the pongs after it; the first point with no successor less than 60 s
-    later gives the deadline.  Points are numbered per connection and paired
-    with their successor by an equi-join, so a long-lived connection is not
-    gathered into one task.
+    and the pongs after it.  A point misses its deadline when no later point
+    of the connection follows within 60 s.  That successor can only lie in
+    the same or the next 60 s bucket, so the test is an equi-join on
+    (connection, bucket): no connection is gathered into one task.
     """
+    width = PONG_WAIT_SECONDS * 1_000_000
     later = (pongs.join(opened.select("conn_id", "live_seq"), "conn_id")
              .filter(F.col("seq") > F.col("live_seq")).select("conn_id", "seq", "ts"))
     live = opened.select("conn_id", F.col("live_seq").alias("seq"),
                          F.col("live_ts").alias("ts")).unionByName(later)
-    numbered = positions_within(live, ["conn_id"], ["seq"], name="_n", dtype="long")
-    nxt = numbered.select("conn_id", (F.col("_n") - 1).alias("_n"), F.col("ts").alias("_next_ts"))
+    bucket = F.floor(F.unix_micros("ts") / width).cast("long")
+    points = live.withColumn("_b", bucket)
+    probes = points.withColumn("_b", F.explode(F.array(F.col("_b"), F.col("_b") + 1)))
     deadline = F.col("ts") + F.expr(f"INTERVAL {PONG_WAIT_SECONDS} SECONDS")
-    paired = numbered.join(nxt, ["conn_id", "_n"], "left")
-    missed = paired.filter(F.col("_next_ts").isNull() | (F.col("_next_ts") >= deadline))
+    followers = points.select(F.col("conn_id").alias("_q_conn"), F.col("_b").alias("_q_b"),
+                              F.col("seq").alias("_q_seq"), F.col("ts").alias("_q_ts"))
+    kept = probes.join(
+        followers,
+        (F.col("conn_id") == F.col("_q_conn")) & (F.col("_b") == F.col("_q_b"))
+        & (F.col("_q_seq") > F.col("seq")) & (F.col("_q_ts") < deadline),
+        "left_semi",
+    ).select("conn_id", "seq").distinct()
+    missed = live.join(kept, ["conn_id", "seq"], "left_anti")
     return (missed.groupBy("conn_id").agg(F.min(deadline).alias("deadline"))
             .join(live.groupBy("conn_id").agg(F.max(F.struct("seq", "ts")).alias("_last")),
-                  "conn_id"))
+                  "conn_id", "full"))
 
 
 def sessions_from(opened: DataFrame, conn_events: DataFrame, frames: DataFrame,
@@ -71,13 +80,13 @@ def sessions_from(opened: DataFrame, conn_events: DataFrame, frames: DataFrame,
 
     ``opened`` has ``conn_id, user_id, open_seq, opened_at`` and the latest
     liveness point known so far, ``live_seq, live_ts`` (the open itself for
-    a new connection).  ``conn_events`` and ``frames`` are the events after
-    that point, repeats removed.  The result adds ``end_seq, ended_at,
+    a new connection).  ``conn_events`` (repeats removed) and ``frames``
+    are the events after that point.  The result adds ``end_seq, ended_at,
     end_reason`` (null while open as of ``as_of``) and the new liveness point.
     """
     closes = _first_after_open(conn_events.filter(F.col("kind") == "close"), opened, "c")
-    big = frames.filter(F.octet_length("payload") > MAX_FRAME_BYTES)
-    oversize = _first_after_open(big.select("conn_id", "seq", "ts"), opened, "x")
+    big = frames.filter(F.octet_length("payload") > MAX_FRAME_BYTES).select("conn_id", "seq", "ts")
+    oversize = _first_after_open(big.dropDuplicates(["seq"]), opened, "x")
     timeouts = _timeouts(conn_events.filter(F.col("kind") == "pong"), opened)
     as_of_col = F.lit(as_of).cast("timestamp") if as_of is not None else F.lit(None).cast("timestamp")
     cand = (
@@ -118,7 +127,7 @@ def connection_sessions(conn_events: DataFrame, frames: DataFrame,
         as_of = latest_event_time(conn_events, frames)
     opened = opens(conn_events).withColumn("live_seq", F.col("open_seq")).withColumn(
         "live_ts", F.col("opened_at"))
-    found = sessions_from(opened, distinct_log(conn_events), distinct_log(frames), as_of)
+    found = sessions_from(opened, distinct_log(conn_events), frames, as_of)
     return found.select(*SESSION_COLUMNS)
 
 
