@@ -64,6 +64,7 @@ STATUS_CHANGES = _schema(("id", L), ("status", S))
 CHAT_LIST = _schema(("viewer_id", L), ("conv_id", S), ("id", L), ("sender_id", L),
                     ("recipient_id", L), ("type", S), ("content", S), ("media_url", S),
                     ("timestamp", T), ("status", S))
+CHAT_LIST_DELTA = StructType(CHAT_LIST.fields + [StructField("batch_id", L, True)])
 SOCKET_LOGS = ["conn_events", "frames"]
 DISCARDED = ("oversize", "no_type")
 
@@ -346,14 +347,40 @@ def offline_replay_stream_job(spark: SparkSession, root: str, work: str | None =
     return folders.read_output("deliveries", REPLAY).select(*REPLAY.fieldNames())
 
 
+COMPACT_EVERY = 8
+
+
+def _latest_per_key(rows: DataFrame) -> DataFrame:
+    cols = CHAT_LIST.fieldNames()
+    rest = [c for c in cols if c not in ("viewer_id", "conv_id", "timestamp", "id")]
+    best = rows.groupBy("viewer_id", "conv_id").agg(
+        F.max(F.struct("timestamp", "id", *rest)).alias("m"))
+    return best.select("viewer_id", "conv_id", *[F.col(f"m.{c}").alias(c) for c in cols[2:]])
+
+
+def _chat_list_as_of(folders: BatchFolders, batch_id: int | None) -> DataFrame:
+    """The chat list after ``batch_id``: the last compacted base plus later deltas."""
+    limit = None if batch_id is None else batch_id + 1
+    base_version = folders.latest_version("chat_list_base", before=limit)
+    base = folders.read_state("chat_list_base", CHAT_LIST, before=limit)
+    deltas = folders.read_output("chat_list_delta", CHAT_LIST_DELTA)
+    if base_version is not None:
+        deltas = deltas.filter(F.col("batch_id") > base_version)
+    if batch_id is not None:
+        deltas = deltas.filter(F.col("batch_id") <= batch_id)
+    return _latest_per_key(base.unionByName(deltas.drop("batch_id")))
+
+
 def recent_conversations_stream_job(spark: SparkSession, root: str, work: str | None = None,
-                                    max_files: int | None = None) -> DataFrame:
+                                    max_files: int | None = None,
+                                    compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Keep every user's chat list current as messages stream in.
 
-    Each micro-batch finds the latest new message per (viewer, conversation)
-    and merges it into the chat list table, replacing a row only with a later
-    message (timestamp, then id).  The table is versioned by micro-batch, so
-    a batch run again rewrites its own version from the same predecessor.
+    Each micro-batch upserts the latest new message per (viewer,
+    conversation) as a delta keyed by its batch id; a reader keeps, per key,
+    the later message (timestamp, then id) over the base table and the
+    deltas after it.  Every few batches the deltas are folded into a new
+    base version, so a batch costs what it changed, not the whole table.
     """
     folders = BatchFolders(spark, new_work(spark, "recent_conversations_stream", work))
     groups = read_table(spark, root, "chat_groups")
@@ -361,20 +388,15 @@ def recent_conversations_stream_job(spark: SparkSession, root: str, work: str |
     cols = CHAT_LIST.fieldNames()
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        current = folders.read_state("chat_list", CHAT_LIST, before=batch_id)
         fresh = conversations.recent_conversations(batch.dropDuplicates(["id"]), groups,
                                                    members).select(*cols)
-        merged = current.unionByName(fresh).groupBy("viewer_id", "conv_id").agg(
-            F.max(F.struct("timestamp", "id", *[c for c in cols if c not in
-                                                 ("viewer_id", "conv_id", "timestamp", "id")]))
-            .alias("m"))
-        folders.write_state("chat_list", batch_id,
-                            merged.select("viewer_id", "conv_id", *[F.col(f"m.{c}").alias(c)
-                                                                    for c in cols[2:]]))
+        folders.write_output("chat_list_delta", batch_id, fresh)
+        if batch_id % compact_every == compact_every - 1:
+            folders.write_state("chat_list_base", batch_id, _chat_list_as_of(folders, batch_id))
 
     stream = read_table(spark, root, "messages", streaming=True, max_files_per_trigger=max_files)
     run_stream(stream, _each_batch(process), f"{folders.work}/checkpoint")
-    return folders.read_state("chat_list", CHAT_LIST).select(*cols)
+    return _chat_list_as_of(folders, None).select(*cols)
 
 
 def delivery_stream_job(spark: SparkSession, root: str, work: str | None = None,

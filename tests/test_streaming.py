@@ -90,3 +90,13 @@ def test_stream_equals_batch_across_restart(spark, small_root, name):
     if name == "recent_conversations":
         want = want.drop("position")
     assert rows_of_spark(got, cols) == rows_of_spark(want.select(*cols), cols)
+
+
+def test_chat_list_stream_with_compaction(spark, small_root):
+    def job(spark, root, work=None, max_files=None):
+        return jobs.recent_conversations_stream_job(spark, root, work=work, max_files=max_files,
+                                                    compact_every=2)
+
+    got = run_split(spark, small_root, job, ["messages"], parts=6)
+    want = reads.recent_conversations_job(spark, small_root).drop("position")
+    assert rows_of_spark(got) == rows_of_spark(want.select(*got.columns))
