@@ -49,7 +49,8 @@ def check_constraints(users: DataFrame, groups: DataFrame, members: DataFrame,
     """One distinct row (table, rule, column, key) per constraint violation.
 
     Rules: ``primary_key`` (a key on several rows), ``unique_email``
-    (bytewise), ``not_null`` (any column but ``messages.media_url``),
+    (bytewise), ``not_null`` (any column but ``messages.media_url``; one
+    pass per table),
     ``foreign_key`` (message sender, group owner, member user and member
     group), and ``id_collision``: a recipient id that names both a user and
     a group.  Clean data gives no rows.
@@ -61,11 +62,12 @@ def check_constraints(users: DataFrame, groups: DataFrame, members: DataFrame,
         keys = PRIMARY_KEYS[name]
         dup = df.groupBy(*keys).count().filter(F.col("count") > 1)
         found.append(_violations(dup, name, "primary_key", ",".join(keys), _key_text(name)))
-        for column in TABLES[name].fieldNames():
-            if column in NULLABLE.get(name, set()):
-                continue
-            found.append(_violations(df.filter(F.col(column).isNull()), name, "not_null", column,
-                                     _key_text(name)))
+        required = [c for c in TABLES[name].fieldNames() if c not in NULLABLE.get(name, set())]
+        nulls = df.select(_key_text(name).alias("_key"), F.explode(F.array(*[
+            F.when(F.col(c).isNull(), F.lit(c)) for c in required])).alias("_column"))
+        found.append(nulls.filter(F.col("_column").isNotNull()).select(
+            F.lit(name).alias("table"), F.lit("not_null").alias("rule"),
+            F.col("_column").alias("column"), F.col("_key").alias("key")))
     emails = users.groupBy("email").count().filter((F.col("count") > 1) & F.col("email").isNotNull())
     found.append(_violations(emails, "chat_users", "unique_email", "email", F.col("email")))
 
