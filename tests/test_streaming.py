@@ -100,3 +100,16 @@ def test_chat_list_stream_with_compaction(spark, small_root):
     got = run_split(spark, small_root, job, ["messages"], parts=6)
     want = reads.recent_conversations_job(spark, small_root).drop("position")
     assert rows_of_spark(got) == rows_of_spark(want.select(*got.columns))
+
+
+def test_delivery_stream_composes_the_batch_jobs(spark, small_root):
+    got = run_split(spark, small_root, jobs.delivery_stream_job,
+                    ["conn_events", "frames", "send_requests"])
+    kinds = {r["kind"]: r["count"] for r in got.groupBy("kind").count().collect()}
+    opens = spark.read.parquet(f"{small_root}/conn_events.parquet").filter("kind = 'open'") \
+        .select("conn_id").distinct().count()
+    assert kinds.get("welcome", 0) == opens
+    typing = socket.fan_out_typing_job(spark, small_root)
+    assert kinds.get("typing", 0) == typing.count()
+    rest = sending.rest_send_batch_job(spark, small_root)
+    assert kinds.get("message", 0) == rest.agg({"deliveries": "sum"}).first()[0]
