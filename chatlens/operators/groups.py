@@ -34,8 +34,15 @@ def member_lists(groups: DataFrame, members: DataFrame, keys: DataFrame) -> Data
     )
 
 
-def groups_for_users(groups: DataFrame, members: DataFrame) -> DataFrame:
-    """Every (user, group) membership of a known group, with the group's details."""
+def groups_for_users(groups: DataFrame, members: DataFrame,
+                     viewers: DataFrame | None = None) -> DataFrame:
+    """Every (user, group) membership of a known group, with the group's details.
+
+    ``viewers`` (column ``viewer_id``) restricts it to those users.
+    """
+    if viewers is not None:
+        members = members.join(viewers.select(F.col("viewer_id").alias("user_id")).distinct(),
+                               "user_id", "left_semi")
     return members.join(groups, members["group_id"] == groups["id"]).select(
         "user_id", "group_id", "name", "owner_id", groups["created_at"]
     )

@@ -264,3 +264,15 @@ def test_ids_do_not_depend_on_partitioning(spark):
     got = sorted((r["seq"], r["id"]) for r in one.collect())
     assert got == sorted((r["seq"], r["id"]) for r in many.collect())
     assert [i for _, i in got] == list(range(101, 2101))
+
+
+def test_one_viewer_reads_match_everyone_reads(spark):
+    msgs = messages_df(spark, [(1, 2), (3, 1), (1, 100), (2, 3)])
+    groups, members = groups_df(spark, 100), members_df(spark, [(100, 1), (100, 2)])
+    one = spark.createDataFrame([(1,)], "viewer_id long")
+    every = conv.recent_conversations(msgs, groups, members).filter("viewer_id = 1")
+    mine = conv.recent_conversations(msgs, groups, members, viewers=one)
+    assert sorted(every.collect()) == sorted(mine.collect())
+    cards_all = conv.user_cards(users_df(spark), msgs).filter("viewer_id = 1")
+    assert sorted(cards_all.collect()) == sorted(conv.user_cards(users_df(spark), msgs,
+                                                                 viewers=one).collect())
