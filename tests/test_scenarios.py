@@ -6,6 +6,8 @@ count from 1 and times increase.  All rows here are made up for the tests.
 
 import datetime as dt
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from chatlens.functions.ids import consecutive_ids
@@ -276,3 +278,16 @@ def test_one_viewer_reads_match_everyone_reads(spark):
     cards_all = conv.user_cards(users_df(spark), msgs).filter("viewer_id = 1")
     assert sorted(cards_all.collect()) == sorted(conv.user_cards(users_df(spark), msgs,
                                                                  viewers=one).collect())
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.integers(1, 40), st.integers(1, 12), st.integers(0, 45))
+def test_page_walk_covers_history_once(spark, count, limit, cursor):
+    msgs = messages_df(spark, [(1, 2) if i % 3 else (2, 1) for i in range(count)])
+    req = conv.normalize_page_requests(_requests(spark, [("direct", 1, "2", str(limit),
+                                                          str(cursor))]))
+    pages = conv.history_walk(req, msgs, members_df(spark, [])).orderBy("page_no").collect()
+    below = [i for i in range(count, 0, -1) if cursor <= 0 or i < cursor]
+    want = [below[i:i + limit] for i in range(0, len(below), limit)]
+    got = [(p["first_id"], p["last_id"], p["count"]) for p in pages]
+    assert got == [(min(w), max(w), len(w)) for w in want] + [(None, None, 0)]
