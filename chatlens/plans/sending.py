@@ -15,11 +15,13 @@ from chatlens.sources.tables import read_table, write_table, written
 
 
 def admit_direct_messages_job(spark: SparkSession, root: str) -> DataFrame:
+    """Admission of every direct REST send, with message rows for the accepted ones."""
     return sends.admit_direct_messages(read_table(spark, root, "send_requests"),
                                        read_table(spark, root, "chat_users"))
 
 
 def admit_group_messages_job(spark: SparkSession, root: str) -> DataFrame:
+    """Admission of every group REST send, with message rows for the accepted ones."""
     return sends.admit_group_messages(read_table(spark, root, "send_requests"),
                                       read_table(spark, root, "group_members"))
 

@@ -73,55 +73,67 @@ class SocketLogs:
 
 
 def classify_frames_job(spark: SparkSession, root: str) -> DataFrame:
+    """The class of every distinct raw socket frame."""
     return SocketLogs(spark, root).classified.select("seq", "conn_id", "class")
 
 
 def connection_sessions_job(spark: SparkSession, root: str) -> DataFrame:
+    """One session per opened connection, with how and when it ended."""
     return SocketLogs(spark, root).sessions.select(*sessions.SESSION_COLUMNS)
 
 
 def presence_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every user's open-session count after each session start and end."""
     return sessions.presence(SocketLogs(spark, root).sessions)
 
 
 def carry_recipient_job(spark: SparkSession, root: str) -> DataFrame:
+    """The recipient target in force after every frame read inside its session."""
     return SocketLogs(spark, root).carried().select("seq", "conn_id", "target_id", "is_group")
 
 
 def resolve_frames_job(spark: SparkSession, root: str) -> DataFrame:
+    """Structured and raw frames resolved to sender, recipient, type and content."""
     return SocketLogs(spark, root).resolved
 
 
 def route_messages_job(spark: SparkSession, root: str) -> DataFrame:
+    """The group or direct route of every resolved frame with a recipient."""
     return SocketLogs(spark, root).routed().select("seq", "recipient_id", "route")
 
 
 def assign_status_job(spark: SparkSession, root: str) -> DataFrame:
+    """The stored status of every socket message: SENT, or PENDING for an offline recipient."""
     return SocketLogs(spark, root).statuses().select("seq", "route", "status")
 
 
 def fan_out_group_job(spark: SparkSession, root: str) -> DataFrame:
+    """Deliveries of stored group messages to their members' open sessions."""
     logs = SocketLogs(spark, root)
     return delivery.fan_out_group(read_table(spark, root, "messages"), logs.members,
                                   logs.sessions)
 
 
 def fan_out_direct_job(spark: SparkSession, root: str) -> DataFrame:
+    """Deliveries of stored direct messages: echo to the sender, copy to the recipient."""
     logs = SocketLogs(spark, root)
     return delivery.fan_out_direct(read_table(spark, root, "messages"), logs.members,
                                    logs.sessions)
 
 
 def fan_out_typing_job(spark: SparkSession, root: str) -> DataFrame:
+    """Deliveries of typing notices to the right open sessions."""
     logs = SocketLogs(spark, root)
     return delivery.fan_out_typing(logs.routed(), logs.members, logs.sessions, logs.horizon)
 
 
 def welcome_notices_job(spark: SparkSession, root: str) -> DataFrame:
+    """The welcome notice each new connection receives."""
     return delivery.welcome_notices(read_table(spark, root, "conn_events"))
 
 
 def replay_pending_job(spark: SparkSession, root: str) -> DataFrame:
+    """Which later connection replays each PENDING message, and in what order."""
     return delivery.replay_pending(read_table(spark, root, "messages"),
                                    read_table(spark, root, "conn_events"))
 
