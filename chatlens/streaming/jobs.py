@@ -31,8 +31,9 @@ from chatlens.sources.schemas import CONN_EVENTS, FRAMES, SEND_REQUESTS
 from chatlens.sources.tables import read_table
 from chatlens.streaming.engine import (
     BatchFolders,
-    larger,
     Progress,
+    QueueState,
+    larger,
     new_work,
     run_stream,
     split_sources,
@@ -66,6 +67,7 @@ CHAT_LIST = _schema(("viewer_id", L), ("conv_id", S), ("id", L), ("sender_id", L
                     ("timestamp", T), ("status", S))
 CHAT_LIST_DELTA = StructType(CHAT_LIST.fields + [StructField("batch_id", L, True)])
 SOCKET_LOGS = ["conn_events", "frames"]
+COMPACT_EVERY = 8
 DISCARDED = ("oversize", "no_type")
 
 
@@ -316,30 +318,32 @@ def typing_stream_job(spark: SparkSession, root: str, work: str | None = None,
 
 
 def offline_replay_stream_job(spark: SparkSession, root: str, work: str | None = None,
-                              max_files: int | None = None) -> DataFrame:
+                              max_files: int | None = None,
+                              compact_every: int = COMPACT_EVERY) -> DataFrame:
     """On each streamed open: a welcome notice, then the user's queued PENDING messages.
 
-    The queue of pending message ids lives in the state; replayed messages
-    leave it and are appended to a status change log as DELIVERED.
+    The queue of pending message ids per user lives in the checkpointed
+    state (a base plus per-batch deltas); a batch reads only the queues of
+    users who opened a connection in it.  Replayed messages leave the queue
+    and are appended to a status change log as DELIVERED.
     """
     folders = BatchFolders(spark, new_work(spark, "offline_replay_stream", work))
     messages = read_table(spark, root, "messages")
+    queue = QueueState(folders, "queue", QUEUE, messages.filter(
+        F.col("status") == delivery.PENDING).select(*QUEUE.fieldNames()), compact_every)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         progress = Progress(folders, batch_id)
-        if folders.latest_version("queue", before=batch_id) is None:
-            queue = messages.filter(F.col("status") == delivery.PENDING).select(
-                "id", "recipient_id", "timestamp", "status")
-        else:
-            queue = folders.read_state("queue", QUEUE, before=batch_id)
-        events = progress.fresh(batch)
-        sent = delivery.offline_replay(queue, events).persist()
+        events = progress.fresh(batch).persist()
+        owners = events.filter(F.col("kind") == "open").select(F.col("user_id").alias("recipient_id"))
+        sent = delivery.offline_replay(queue.current(batch_id, owners), events).persist()
         folders.write_output("deliveries", batch_id, sent)
         replayed = sent.filter(F.col("kind") == "replay").select(F.col("message_id").alias("id"))
         folders.write_output("status_changes", batch_id,
                              replayed.withColumn("status", F.lit(delivery.DELIVERED)))
-        folders.write_state("queue", batch_id, queue.join(replayed, "id", "left_anti"))
+        queue.record(batch_id, spark.createDataFrame([], QUEUE), replayed)
         sent.unpersist()
+        events.unpersist()
         progress.advance(folders, batch_id, batch)
 
     stream = read_table(spark, root, "conn_events", streaming=True, max_files_per_trigger=max_files)
@@ -347,9 +351,6 @@ def offline_replay_stream_job(spark: SparkSession, root: str, work: str | None =
     return folders.read_output("deliveries", REPLAY).select(*REPLAY.fieldNames())
 
 
-COMPACT_EVERY = 8
-
-
 def _latest_per_key(rows: DataFrame) -> DataFrame:
     cols = CHAT_LIST.fieldNames()
     rest = [c for c in cols if c not in ("viewer_id", "conv_id", "timestamp", "id")]
@@ -417,6 +418,8 @@ def delivery_stream_job(spark: SparkSession, root: str, work: str | None = None,
     stored_max = current_max_id(stored)
     ship_package(spark)
     folders = BatchFolders(spark, new_work(spark, "delivery_stream", work))
+    queue = QueueState(folders, "queue", QUEUE, stored.filter(
+        F.col("status") == delivery.PENDING).select(*QUEUE.fieldNames()))
     names = SOCKET_LOGS + ["send_requests"]
     deliveries_schema = _schema(("seq", L), ("conn_id", L), ("user_id", L), ("kind", S),
                                 ("message_id", L))
@@ -444,15 +447,13 @@ def delivery_stream_job(spark: SparkSession, root: str, work: str | None = None,
         typing = delivery.fan_out_typing(routed, members, step.sessions, step.as_of).select(
             "seq", "conn_id", "user_id", F.lit("typing").alias("kind"),
             F.lit(None).cast("long").alias("message_id"))
-        if folders.latest_version("queue", before=batch_id) is None:
-            queue = stored.filter(F.col("status") == delivery.PENDING).select(
-                "id", "recipient_id", "timestamp", "status")
-        else:
-            queue = folders.read_state("queue", QUEUE, before=batch_id)
         queued = numbered.filter(F.col("status") == delivery.PENDING).select(
             F.col("message_id").alias("id"), "recipient_id", "timestamp", "status")
         opened = step.conn_events.filter(F.col("kind") == "open")
-        replays = delivery.offline_replay(queue.unionByName(queued), opened).persist()
+        owners = opened.select(F.col("user_id").alias("recipient_id"))
+        waiting = queue.current(batch_id, owners).unionByName(
+            queued.join(owners.distinct(), "recipient_id", "left_semi"))
+        replays = delivery.offline_replay(waiting, opened).persist()
         greetings = replays.join(opened.select("conn_id", "seq"), "conn_id").select(
             "seq", "conn_id", "user_id", "kind", "message_id")
         folders.write_output("deliveries", batch_id, rest.select(*deliveries_schema.fieldNames())
@@ -460,8 +461,7 @@ def delivery_stream_job(spark: SparkSession, root: str, work: str | None = None,
         replayed = replays.filter(F.col("kind") == "replay").select(F.col("message_id").alias("id"))
         folders.write_output("status_changes", batch_id,
                              replayed.withColumn("status", F.lit(delivery.DELIVERED)))
-        folders.write_state("queue", batch_id,
-                            queue.unionByName(queued).join(replayed, "id", "left_anti"))
+        queue.record(batch_id, queued, replayed)
         step.save_targets(carried.select("seq", "conn_id", "target_id", "is_group"))
         count = numbered.count()
         for df in (carried, numbered, replays):

@@ -113,3 +113,13 @@ def test_delivery_stream_composes_the_batch_jobs(spark, small_root):
     assert kinds.get("typing", 0) == typing.count()
     rest = sending.rest_send_batch_job(spark, small_root)
     assert kinds.get("message", 0) == rest.agg({"deliveries": "sum"}).first()[0]
+
+
+def test_replay_stream_with_queue_compaction(spark, small_root):
+    def job(spark, root, work=None, max_files=None):
+        return jobs.offline_replay_stream_job(spark, root, work=work, max_files=max_files,
+                                              compact_every=2)
+
+    got = run_split(spark, small_root, job, ["conn_events"], parts=6)
+    want = socket.offline_replay_batch_job(spark, small_root)
+    assert rows_of_spark(got) == rows_of_spark(want.select(*got.columns))
