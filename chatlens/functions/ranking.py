@@ -107,18 +107,6 @@ def positions_within(df: DataFrame, keys: list[str], order: list[str | Column],
     return out.drop("_part", "_idx", "_first", "_offset")
 
 
-def positions_by_window(df: DataFrame, keys: list[str], order: list[str | Column],
-                        name: str = "position", dtype: str = "int") -> DataFrame:
-    """``row_number()`` within ``keys``, for keys whose groups are bounded.
-
-    Use it where one key's rows are few by construction (a viewer's chat
-    list has one row per conversation); use :func:`positions_within` where a
-    key can hold a large share of the table.
-    """
-    w = Window.partitionBy(*keys).orderBy(*[_name(c) for c in order])
-    return df.withColumn(name, F.row_number().over(w).cast(dtype))
-
-
 def latest_marked_within(df: DataFrame, keys: list[str], order: list[str | Column],
                          marked: Column, values: list[str], prefix: str = "last_",
                          hot_rows: int | None = None) -> DataFrame:

@@ -48,7 +48,6 @@ def _schema(*fields: tuple[str, object]) -> StructType:
 L, S, T, B, I = LongType(), StringType(), TimestampType(), BooleanType(), IntegerType()
 CLASSES = _schema(("seq", L), ("conn_id", L), ("class", S))
 AUDIT = _schema(("seq", L), ("user_id", L), ("reason", S))
-ADMITTED = _schema(("seq", L), ("reason", S), ("message_id", L))
 SESSIONS = _schema(("conn_id", L), ("user_id", L), ("open_seq", L), ("opened_at", T),
                    ("end_seq", L), ("ended_at", T), ("end_reason", S))
 OPEN_STATE = _schema(("conn_id", L), ("user_id", L), ("open_seq", L), ("opened_at", T),
@@ -61,7 +60,6 @@ TARGETS = _schema(("conn_id", L), ("seq", L), ("target_id", L), ("is_group", B))
 TYPING = _schema(("seq", L), ("conn_id", L), ("user_id", L), ("group_id", L))
 REPLAY = _schema(("conn_id", L), ("position", I), ("user_id", L), ("kind", S), ("message_id", L))
 QUEUE = _schema(("id", L), ("recipient_id", L), ("timestamp", T), ("status", S))
-STATUS_CHANGES = _schema(("id", L), ("status", S))
 CHAT_LIST = _schema(("viewer_id", L), ("conv_id", S), ("id", L), ("sender_id", L),
                     ("recipient_id", L), ("type", S), ("content", S), ("media_url", S),
                     ("timestamp", T), ("status", S))
@@ -401,7 +399,7 @@ def recent_conversations_stream_job(spark: SparkSession, root: str, work: str |
 
 
 def delivery_stream_job(spark: SparkSession, root: str, work: str | None = None,
-                        max_files: int | None = None) -> DataFrame:
+                        max_files: int | None = None, dispatch_socket: bool = False) -> DataFrame:
     """Continuous ingest of frames, connection events and REST sends.
 
     Per micro-batch: sessions and carried targets advance; stored socket
@@ -409,7 +407,9 @@ def delivery_stream_job(spark: SparkSession, root: str, work: str | None = None,
     order and are appended to ``messages``; REST sends are delivered to the
     open connections, typing notices fanned out, and every new connection
     gets its welcome notice and replayed PENDING messages (stored socket
-    messages to offline users join that queue).  Deliveries go to
+    messages to offline users join that queue).  Stored socket messages are
+    not sent on live, as the server does not; ``dispatch_socket`` sends
+    them to open connections like REST sends.  Deliveries go to
     ``deliveries`` with their kind; the deliveries table is returned.
     """
     members = read_table(spark, root, "group_members")
@@ -432,18 +432,20 @@ def delivery_stream_job(spark: SparkSession, root: str, work: str | None = None,
         carried = step.carried().persist()
         routed = frames.route_messages(frames.resolve_frames(carried), members)
         socket_rows = delivery.assign_status(routed, step.sessions, step.as_of).filter(
-            F.col("recipient_id").isNotNull()).select("seq", *sends.MESSAGE_FIELDS) \
-            .withColumn("kind", F.lit("socket"))
+            F.col("recipient_id").isNotNull()).select(
+            "seq", *sends.MESSAGE_FIELDS, F.col("route").alias("kind"),
+            F.lit("socket").alias("source"))
         admitted = sends.admit_sends(requests, users, members)
         rest_rows = admitted.filter(F.col("reason").isNull()).select(
-            "seq", *sends.MESSAGE_FIELDS, "kind")
+            "seq", *sends.MESSAGE_FIELDS, "kind", F.lit("rest").alias("source"))
         new_rows = socket_rows.unionByName(rest_rows)
         numbered = consecutive_ids(new_rows, "seq", stored_max + step.progress.counter,
                                    id_col="message_id").persist()
         folders.write_output("messages", batch_id, numbered.select(
             F.col("message_id").alias("id"), *sends.MESSAGE_FIELDS))
-        rest = sends.rest_deliveries(numbered.filter(F.col("kind") != "socket"), members,
-                                     step.sessions).withColumn("kind", F.lit("message"))
+        live = numbered if dispatch_socket else numbered.filter(F.col("source") == "rest")
+        rest = sends.rest_deliveries(live, members, step.sessions).withColumn(
+            "kind", F.lit("message"))
         typing = delivery.fan_out_typing(routed, members, step.sessions, step.as_of).select(
             "seq", "conn_id", "user_id", F.lit("typing").alias("kind"),
             F.lit(None).cast("long").alias("message_id"))
