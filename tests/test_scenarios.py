@@ -291,3 +291,27 @@ def test_page_walk_covers_history_once(spark, count, limit, cursor):
     want = [below[i:i + limit] for i in range(0, len(below), limit)]
     got = [(p["first_id"], p["last_id"], p["count"]) for p in pages]
     assert got == [(min(w), max(w), len(w)) for w in want] + [(None, None, 0)]
+
+
+def test_results_do_not_depend_on_partitioning(spark, small_root):
+    msgs = spark.read.parquet(f"{small_root}/messages.parquet")
+    groups = spark.read.parquet(f"{small_root}/chat_groups.parquet")
+    members = spark.read.parquet(f"{small_root}/group_members.parquet")
+    one = conv.recent_conversations(msgs.repartition(1), groups.repartition(1), members)
+    many = conv.recent_conversations(msgs.repartition(7, "sender_id"), groups,
+                                     members.repartition(5))
+    assert sorted(one.collect()) == sorted(many.collect())
+    assert sorted(conv.pending_messages(msgs.repartition(1)).collect()) == sorted(
+        conv.pending_messages(msgs.repartition(9, "id")).collect())
+
+
+def test_status_update_is_idempotent_and_ignores_unknown_ids(spark):
+    msgs = messages_df(spark, [(1, 2), (1, 3), (2, 1)])
+    ids = spark.createDataFrame([(2,), (2,), (0,), (99,)], "id long")
+    once = delivery.update_status(msgs, ids)
+    twice = delivery.update_status(once, ids)
+    assert sorted((r["id"], r["status"]) for r in once.collect()) == [
+        (1, "SENT"), (2, "DELIVERED"), (3, "SENT")]
+    assert sorted(once.collect()) == sorted(twice.collect())
+    empty = delivery.update_status(msgs, spark.createDataFrame([], "id long"))
+    assert sorted(empty.collect()) == sorted(msgs.collect())
