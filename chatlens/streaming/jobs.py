@@ -250,28 +250,43 @@ def connection_sessions_stream_job(spark: SparkSession, root: str, work: str | N
         _open_sessions(folders))
 
 
+CHANGES = _schema(("user_id", L), ("conn_id", L), ("change", I), ("at", T))
+
+
+def _counted(changes: DataFrame, counts: DataFrame) -> DataFrame:
+    """Changes with each user's open count just after them, continuing ``counts``."""
+    running = running_balance_within(changes, ["user_id"], ["at", "change", "conn_id"],
+                                     F.col("change") > 0, name="_delta")
+    rows = running.join(counts.withColumnRenamed("open_count", "_before"), "user_id", "left")
+    out = rows.select("user_id", "conn_id", "change", "at",
+                      (F.coalesce("_before", F.lit(0)) + F.col("_delta")).alias("open_count"))
+    return out.withColumn("online", F.col("open_count") > 0)
+
+
 def presence_stream_job(spark: SparkSession, root: str, work: str | None = None,
                         max_files: int | None = None) -> DataFrame:
     """Open-session counts per user, one row per session start and end.
 
-    Changes of a micro-batch never precede those already emitted (starts come
-    in log order and a timeout is only decided once later events arrive), so
-    each user's count carries over from the state of earlier batches.
+    A change is only decided once later events arrive (a timeout fires when
+    time passes it), so changes of a micro-batch never precede those already
+    emitted, except for changes at exactly the latest time seen: those are
+    held in the state until the next batch (or the end of input) so that an
+    end at the same time still applies before a start.  Each user's count
+    carries over from the state of earlier batches.
     """
     def step_fn(step: SocketStep) -> None:
         counts = step.folders.read_state("user_counts", COUNTS, before=step.batch_id)
+        held = step.folders.read_state("held_changes", CHANGES, before=step.batch_id)
         starts = step.new_opens.select("user_id", "conn_id", F.lit(1).alias("change"),
                                        F.col("opened_at").alias("at"))
         ends = step.ended().select("user_id", "conn_id", F.lit(-1).alias("change"),
                                    F.col("ended_at").alias("at"))
-        changes = running_balance_within(starts.unionByName(ends), ["user_id"],
-                                         ["at", "change", "conn_id"], F.col("change") > 0,
-                                         name="_delta")
-        rows = changes.join(counts.withColumnRenamed("open_count", "_before"), "user_id", "left")
-        out = rows.select("user_id", "conn_id", "change", "at",
-                          (F.coalesce("_before", F.lit(0)) + F.col("_delta")).alias("open_count"))
-        out = out.withColumn("online", F.col("open_count") > 0).persist()
+        changes = held.unionByName(starts).unionByName(ends).persist()
+        edge = F.lit(step.as_of).cast("timestamp")
+        out = _counted(changes.filter(F.col("at") < edge), counts).persist()
         step.folders.write_output("presence", step.batch_id, out)
+        step.folders.write_state("held_changes", step.batch_id,
+                                 changes.filter(F.col("at") >= edge))
         moved = out.groupBy("user_id").agg(F.sum("change").alias("_d"))
         new_counts = (counts.join(moved, "user_id", "full")
                       .select("user_id", (F.coalesce("open_count", F.lit(0))
@@ -280,9 +295,13 @@ def presence_stream_job(spark: SparkSession, root: str, work: str | None = None,
                       .filter(F.col("open_count") != 0))
         step.folders.write_state("user_counts", step.batch_id, new_counts)
         out.unpersist()
+        changes.unpersist()
 
     folders = _socket_stream(spark, root, "presence_stream", work, max_files, step_fn)
-    return folders.read_output("presence", PRESENCE).select(*PRESENCE.fieldNames())
+    emitted = folders.read_output("presence", PRESENCE).select(*PRESENCE.fieldNames())
+    tail = _counted(folders.read_state("held_changes", CHANGES),
+                    folders.read_state("user_counts", COUNTS))
+    return emitted.unionByName(tail.select(*PRESENCE.fieldNames()))
 
 
 def carry_recipient_stream_job(spark: SparkSession, root: str, work: str | None = None,

@@ -123,3 +123,45 @@ def test_replay_stream_with_queue_compaction(spark, small_root):
     got = run_split(spark, small_root, job, ["conn_events"], parts=6)
     want = socket.offline_replay_batch_job(spark, small_root)
     assert rows_of_spark(got) == rows_of_spark(want.select(*got.columns))
+
+
+def test_presence_stream_orders_equal_time_changes_across_batches(spark):
+    # Made-up log: connection 11 closes at the instant connection 12 opens,
+    # and the two events land in different micro-batches.
+    import datetime as dt
+
+    import pyarrow as pa
+
+    t0 = dt.datetime(2026, 1, 5, 10, 0, 0)
+    t1 = t0 + dt.timedelta(seconds=20)
+    root = tempfile.mkdtemp(prefix="tie-src-")
+    events = os.path.join(root, "conn_events.parquet")
+    frames_dir = os.path.join(root, "frames.parquet")
+    os.makedirs(events)
+    os.makedirs(frames_dir)
+    chunks = [[(1, 11, 1, t0, "open"), (2, 12, 1, t1, "open")], [(3, 11, 1, t1, "close")]]
+    for i, rows in enumerate(chunks):
+        table = pa.table({"seq": [r[0] for r in rows], "conn_id": [r[1] for r in rows],
+                          "user_id": [r[2] for r in rows],
+                          "ts": pa.array([r[3] for r in rows], pa.timestamp("us", tz="UTC")),
+                          "kind": [r[4] for r in rows]})
+        path = os.path.join(events, f"part-{i:03d}.parquet")
+        pq.write_table(table, path)
+        os.utime(path, (1_700_000_000 + i * 60, 1_700_000_000 + i * 60))
+        empty = pa.table({"seq": pa.array([], pa.int64()), "conn_id": pa.array([], pa.int64()),
+                          "user_id": pa.array([], pa.int64()),
+                          "ts": pa.array([], pa.timestamp("us", tz="UTC")),
+                          "payload": pa.array([], pa.string())})
+        fpath = os.path.join(frames_dir, f"part-{i:03d}.parquet")
+        pq.write_table(empty, fpath)
+        os.utime(fpath, (1_700_000_000 + i * 60, 1_700_000_000 + i * 60))
+    pq.write_table(pa.table({"group_id": pa.array([], pa.int64()),
+                             "user_id": pa.array([], pa.int64()),
+                             "joined_at": pa.array([], pa.timestamp("us", tz="UTC")),
+                             "is_admin": pa.array([], pa.bool_())}),
+                   os.path.join(root, "group_members.parquet"))
+    got = jobs.presence_stream_job(spark, root, work=tempfile.mkdtemp(), max_files=1)
+    want = socket.presence_job(spark, root)
+    assert rows_of_spark(got) == rows_of_spark(want.select(*got.columns))
+    counts = [r["open_count"] for r in got.orderBy("at", "change", "conn_id").collect()]
+    assert counts == [1, 0, 1]
