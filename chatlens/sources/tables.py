@@ -80,8 +80,3 @@ def written(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` and read it back, cutting its lineage at a stored table."""
     write_table(df, path)
     return spark.read.schema(df.schema).parquet(path)
-
-
-def max_id(df: DataFrame, column: str = "id") -> DataFrame:
-    """One-row frame holding the largest id (0 for an empty table)."""
-    return df.agg(F.coalesce(F.max(column), F.lit(0)).cast("long").alias("base_id"))
