@@ -7,7 +7,6 @@ as JSON lines when ``fmt="json"``.  Streaming reads use the same schemas.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chatlens.sources.schemas import TABLES
 
