@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,31 +58,54 @@ def key_filter(keys: DataFrame, column: str):
     return keys.sparkSession.sparkContext.broadcast(KeyFilter(bits.view(np.uint8)))
 
 
-def connected_components(edges: DataFrame, left: str = "left", right: str = "right") -> DataFrame:
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The edges of one task as stars: every node points to the smallest node it is tied to."""
+    table = pa.Table.from_batches(batches, pa.schema([("u", pa.int64()), ("v", pa.int64())]))
+    ends = np.stack([table["u"].to_numpy(), table["v"].to_numpy()])
+    nodes, ends = np.unique(ends, return_inverse=True)
+    u, v = ends.reshape(2, -1)
+    label = np.arange(len(nodes))
+    while True:
+        before = label.copy()
+        least = np.minimum(label[u], label[v])
+        np.minimum.at(label, label[u], least)
+        np.minimum.at(label, label[v], least)
+        label = label[label]
+        if (label == before).all():
+            break
+    tied = label != np.arange(len(nodes))
+    yield pa.RecordBatch.from_arrays([pa.array(nodes[tied]), pa.array(nodes[label[tied]])], names=["u", "v"])
+
+
+def connected_components(edges: DataFrame, left: str = "left", right: str = "right",
+                         native: bool = False) -> DataFrame:
     """The smallest node reachable from every node that has an edge: ``(node, component)``.
 
-    Alternates two steps until nothing changes: every node passes its smallest
-    neighbour to its larger neighbours, then to its smaller ones.  Both are a
-    minimum (partly computed before the shuffle) and an equi-join, so a node
-    with very many edges is spread over tasks.  The number of rounds grows with
-    the logarithm of the largest component.
+    Each task first turns its own edges into stars (left out with ``native``,
+    which keeps to DataFrame operations and takes nodes of any type).  Then two
+    steps alternate until all is stars: every node passes its smallest neighbour
+    to its larger neighbours, then to its smaller ones.  Both are a minimum,
+    partly computed before the shuffle, and an equi-join, so a node with very
+    many edges is spread over tasks.  The number of rounds grows with the
+    logarithm of the largest component.
     """
     u, v = F.col("u"), F.col("v")
-    edges = (edges.select(F.greatest(left, right).alias("u"), F.least(left, right).alias("v"))
-             .where(u != v).distinct())
-    state = None
+    edges = edges.select(F.greatest(left, right).alias("u"), F.least(left, right).alias("v")).where(u != v)
     while True:
+        if not native:
+            edges = edges.repartition("u").mapInArrow(_stars, "u long, v long")
+        edges = stored(edges.distinct(), "components")
+        # In a star every node points once, and at one that points nowhere.
+        ends = (edges.select(u.alias("node"), F.lit(1).alias("out"), F.lit(0).alias("in"))
+                .unionByName(edges.select(v.alias("node"), F.lit(0).alias("out"), F.lit(1).alias("in"))))
+        if ends.groupBy("node").agg(F.sum("out").alias("out"), F.max("in").alias("in")).where("out + in > 1").isEmpty():
+            break
         both = edges.unionByName(edges.select(v.alias("u"), u.alias("v")))
         least = both.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("u", "m"))
         edges = both.join(least, "u").where(v > u).select(v.alias("u"), F.col("m").alias("v"))
         least = edges.groupBy("u").agg(F.min("v").alias("m"))
         edges = (edges.join(least, "u").where(v != F.col("m")).select(v.alias("u"), F.col("m").alias("v"))
-                 .unionByName(least.select("u", F.col("m").alias("v"))).distinct())
-        edges = stored(edges, "components")
-        now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
-        if now == state or not now[0]:
-            break
-        state = now
+                 .unionByName(least.select("u", F.col("m").alias("v"))))
     return (edges.select(u.alias("node"), v.alias("component"))
             .unionByName(edges.select(v.alias("node"), v.alias("component")).distinct()))
 

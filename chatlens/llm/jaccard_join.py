@@ -35,11 +35,11 @@ from chatlens.llm.common import connected_components, key_filter, prepare, read_
 PERCENT = 75
 BANDS, BAND_HASHES = 40, 3
 HASHES = BANDS * BAND_HASHES
-# A pivot keeps members whose estimated similarity is at least this: more than four standard
-# errors of the estimate below the join's own threshold.
-NEAR_PIVOT = 0.55
+# A pivot keeps members whose estimated similarity is at least this, far below the join's own
+# threshold: what a pivot keeps together is joined exactly, what it leaves is cut once more.
+NEAR_PIVOT = 0.4
 # Shingles that one task joins at a time; larger regions are dealt over blocks.
-BLOCK_SHINGLES = 400_000
+BLOCK_SHINGLES = 800_000
 BLOCK_PIVOTS = 16
 CELL = 64
 
@@ -140,12 +140,7 @@ class _Region:
         self.starts = np.cumsum(self.sizes) - self.sizes
         values, self.flat = np.unique(np.concatenate(sets), return_inverse=True)
         self.marks = np.zeros(len(values), np.int32)
-        self.parent = np.arange(len(sets))
-
-    def root(self, i: int) -> int:
-        while self.parent[i] != i:
-            self.parent[i] = i = self.parent[self.parent[i]]
-        return i
+        self.group = np.arange(len(sets))
 
     def compare(self, i: int, others: np.ndarray) -> np.ndarray:
         """Exact distances from set i to ``others``; linked ones are united."""
@@ -158,9 +153,9 @@ class _Region:
                                for k in others], np.int64)
         self.marks[own] = 0
         union = self.sizes[i] + self.sizes[others] - shared
-        for k in others[100 * shared >= PERCENT * union]:
-            a, b = sorted((self.root(i), self.root(int(k))))
-            self.parent[b] = a
+        tied = np.unique(self.group[np.append(others[100 * shared >= PERCENT * union], i)])
+        if len(tied) > 1:
+            self.group[np.isin(self.group, tied[1:])] = tied[0]
         return 1 - shared / union
 
     def join(self, home: np.ndarray, guests: np.ndarray) -> None:
@@ -181,9 +176,9 @@ class _Region:
                 return
         for k, i in enumerate(home):
             others = everyone[k + 1:]
-            apart = np.array([self.root(int(j)) for j in others]) != self.root(int(i)) if len(others) else others
-            if len(others) and apart.any():
-                self.compare(int(i), others[apart])
+            others = others[self.group[others] != self.group[i]]
+            if len(others):
+                self.compare(int(i), others)
 
 
 def _join_block(table: pa.Table) -> pa.Table:
@@ -192,9 +187,8 @@ def _join_block(table: pa.Table) -> pa.Table:
     ids = table["class_id"].to_numpy()
     region = _Region([np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()])
     region.join(np.arange(len(ids)), np.zeros(0, np.int64))
-    roots = np.array([region.root(i) for i in range(len(ids))], np.int64)
-    linked = roots != np.arange(len(ids))
-    return pa.table({"left": ids[linked], "right": ids[roots[linked]]})
+    linked = region.group != np.arange(len(ids))
+    return pa.table({"left": ids[linked], "right": ids[region.group[linked]]})
 
 
 def _candidate_sets(keep):
