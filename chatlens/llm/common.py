@@ -13,6 +13,8 @@ from chatlens.session import ship_package, work_path
 from chatlens.sources.tables import table_path, written
 
 FILTER_BITS = 25
+# Edges that one task turns into stars at a time.
+EDGES_PER_TASK = 2_000_000
 
 
 def read_columns(spark: SparkSession, root: str, table: str, *columns: str) -> DataFrame:
@@ -78,34 +80,37 @@ def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def connected_components(edges: DataFrame, left: str = "left", right: str = "right",
-                         native: bool = False) -> DataFrame:
+                         native: bool = False, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """The smallest node reachable from every node that has an edge: ``(node, component)``.
 
-    Each task first turns its own edges into stars (left out with ``native``,
-    which keeps to DataFrame operations and takes nodes of any type).  Then two
-    steps alternate until all is stars: every node passes its smallest neighbour
-    to its larger neighbours, then to its smaller ones.  Both are a minimum,
-    partly computed before the shuffle, and an equi-join, so a node with very
-    many edges is spread over tasks.  The number of rounds grows with the
-    logarithm of the largest component.
+    Each task turns its own edges into stars, as many edges at a time as fit in
+    memory (left out with ``native``, which keeps to DataFrame operations and
+    takes nodes of any type).  While more than one task is needed, two steps
+    follow until all is stars: every node passes its smallest neighbour to its
+    larger neighbours, then to its smaller ones.  Both are a minimum, partly
+    computed before the shuffle, and an equi-join, so a node with very many
+    edges is spread over tasks.  The number of rounds grows with the logarithm
+    of the largest component.
     """
     u, v = F.col("u"), F.col("v")
     edges = edges.select(F.greatest(left, right).alias("u"), F.least(left, right).alias("v")).where(u != v)
     while True:
-        if not native:
-            edges = edges.repartition("u").mapInArrow(_stars, "u long, v long")
-        edges = stored(edges.distinct(), "components")
+        edges = stored(edges, "components")
+        tasks = 0 if native else -(-edges.count() // edges_per_task)
+        if tasks:
+            edges = stored(edges.coalesce(tasks).mapInArrow(_stars, "u long, v long"), "components")
         # In a star every node points once, and at one that points nowhere.
         ends = (edges.select(u.alias("node"), F.lit(1).alias("out"), F.lit(0).alias("in"))
                 .unionByName(edges.select(v.alias("node"), F.lit(0).alias("out"), F.lit(1).alias("in"))))
-        if ends.groupBy("node").agg(F.sum("out").alias("out"), F.max("in").alias("in")).where("out + in > 1").isEmpty():
+        if tasks == 1 or ends.groupBy("node").agg(F.sum("out").alias("out"), F.max("in").alias("in")).where(
+                "out + in > 1").isEmpty():
             break
         both = edges.unionByName(edges.select(v.alias("u"), u.alias("v")))
         least = both.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("u", "m"))
         edges = both.join(least, "u").where(v > u).select(v.alias("u"), F.col("m").alias("v"))
         least = edges.groupBy("u").agg(F.min("v").alias("m"))
         edges = (edges.join(least, "u").where(v != F.col("m")).select(v.alias("u"), F.col("m").alias("v"))
-                 .unionByName(least.select("u", F.col("m").alias("v"))))
+                 .unionByName(least.select("u", F.col("m").alias("v")))).distinct()
     return (edges.select(u.alias("node"), v.alias("component"))
             .unionByName(edges.select(v.alias("node"), v.alias("component")).distinct()))
 

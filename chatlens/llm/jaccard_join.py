@@ -38,6 +38,9 @@ HASHES = BANDS * BAND_HASHES
 # A pivot keeps members whose estimated similarity is at least this, far below the join's own
 # threshold: what a pivot keeps together is joined exactly, what it leaves is cut once more.
 NEAR_PIVOT = 0.4
+# A region that is cut again is cut in this many ways.  Linked documents share about seventeen
+# regions, so they stay together in one of the parts with near certainty.
+CUTS = 4
 # Shingles that one task joins at a time; larger regions are dealt over blocks.
 BLOCK_SHINGLES = 800_000
 BLOCK_PIVOTS = 16
@@ -125,10 +128,10 @@ def _candidate_regions(classes: DataFrame) -> DataFrame:
         rest = stored(rest.join(apart, "region").select("member", "band", "region"), "regions_left")
         if rest.isEmpty():
             return components
+        further = [(F.col("band") + k) % BANDS for k in range(1, CUTS + 1)]
         regions = (
-            rest.where(F.col("band") < BANDS - 1)
-            .join(classes.select(F.col("class_id").alias("member"), "bands"), "member")
-            .select("member", "region", F.explode(F.sequence(F.col("band") + 1, F.lit(BANDS - 1))).alias("band"), "bands")
+            rest.join(classes.select(F.col("class_id").alias("member"), "bands"), "member")
+            .select("member", "region", F.explode(F.array(*further)).alias("band"), "bands")
             .select("member", "band", F.xxhash64("region", F.get("bands", F.col("band"))).alias("region")))
 
 
