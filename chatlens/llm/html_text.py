@@ -25,7 +25,7 @@ from chatlens.llm.common import prepare, read_columns
 MOST_TEXT = 0.75
 
 _TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*(?:>|\Z)|(/?)([a-zA-Z][a-zA-Z0-9:-]*)"""
-                  r"""((?:[^<>"']|"[^"]*"|'[^']*')*)(?:>|(?=<)|\Z))""", re.DOTALL)
+                  r"""((?:[^<>"']|"[^"]*(?:"|\Z)|'[^']*(?:'|\Z))*)(?:>|(?=<)|\Z))""", re.DOTALL)
 _ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _CONTAINERS = frozenset("html head body article main section div nav aside header footer form table ul ol dl "
                         "figure details dialog fieldset menu".split())

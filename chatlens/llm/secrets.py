@@ -98,23 +98,28 @@ def _linked(scanned: DataFrame) -> DataFrame:
             .agg(F.collect_set("part").alias("linked")))
 
 
-def find_secrets(docs: DataFrame, *keep: str) -> DataFrame:
-    """Findings in every whole text, beside the columns named in ``keep``.
-
-    Adds ``base`` (found by form) and ``found`` (those and the linked parts):
-    arrays of ``start``, ``kind`` (place in ``KINDS``) and ``stop`` in characters,
-    in order.  Null and empty texts have none.  Equal rows get equal findings.
-    """
+def _findings(docs: DataFrame, keep: list[str]) -> DataFrame:
+    """``row`` (a struct of the columns to keep), ``base`` and ``found`` of every document."""
     prepare(docs.sparkSession)
     rows = docs.select(F.struct(*keep).alias("row"), "text", F.xxhash64("doc_id", "text").alias("row_key"))
     row_type = rows.schema["row"].dataType.simpleString()
     scanned = stored(rows.mapInArrow(
         _scan, f"row {row_type}, row_key bigint, strong {_FOUND_DDL}, weak {_FOUND_DDL}"), "secrets")
     return scanned.join(_linked(scanned), "row_key", "left").select(
-        "row.*", F.col("strong").alias("base"),
+        "row", F.col("strong").alias("base"),
         F.array_sort(F.concat("strong", F.coalesce("linked", F.array().cast(_FOUND_DDL)))).alias("found"))
 
 
+def find_secrets(docs: DataFrame, *keep: str) -> DataFrame:
+    """Findings in every whole text, beside the columns named in ``keep``.
+
+    Adds ``base`` (found by form) and ``found`` (those and the linked parts):
+    arrays of ``start``, ``kind`` (place in ``KINDS``) and ``stop`` in characters,
+    in order.  Null and empty texts have none.  Equal rows get equal findings.
+    """
+    return _findings(docs, list(keep)).select("row.*", "base", "found")
+
+
 def span_list(found: str) -> Column:
     """Findings as ``kind:start:end`` joined by commas."""
     kinds = F.array(*[F.lit(k) for k in KINDS])
@@ -143,13 +148,19 @@ def redact_secrets(docs: DataFrame) -> DataFrame:
     Overlapping findings become one mark.  Rows and columns stay as they are
     otherwise; null texts stay null.
     """
-    found = find_secrets(docs, *docs.columns)
-    changed = found.withColumn("text", F.when(F.size("found") > 0, _without("text", "found"))
-                               .otherwise(F.col("text")))
-    if "n_chars" in docs.columns:
-        changed = changed.withColumn("n_chars", F.when(F.size("found") > 0, code_points("text"))
-                                     .otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
-    return changed.select(*docs.columns)
+    row, some = F.col("row"), F.size("found") > 0
+    changed = _findings(docs, docs.columns).withColumn(
+        "clean", F.when(some, _without(row["text"], F.col("found"))).otherwise(row["text"]))
+
+    def column(name: str) -> Column:
+        if name == "text":
+            return F.col("clean").alias(name)
+        if name == "n_chars":
+            return (F.when(some, code_points("clean")).otherwise(row[name])
+                    .cast(docs.schema[name].dataType).alias(name))
+        return row[name].alias(name)
+
+    return changed.select(*[column(c) for c in docs.columns])
 
 
 def secrets_query(spark: SparkSession, root: str) -> DataFrame:
