@@ -34,8 +34,11 @@ COMMAND_INT_FIELDS = ("user_id", "group_id")
 
 _LONG_MIN, _LONG_MAX = -(1 << 63), (1 << 63) - 1
 _RFC3339 = re.compile(
-    r"(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(\.\d+)?(Z|[+-](\d{2}):(\d{2}))\Z"
+    r"([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})(\.[0-9]+)?"
+    r"(Z|[+-]([0-9]{2}):([0-9]{2}))\Z"
 )
+# Half of a surrogate pair, which JSON may spell out and no text can hold.
+_LONE_SURROGATE = re.compile("[\ud800-\udfff]")
 
 DECODED = StructType([
     StructField("class", StringType()),
@@ -100,13 +103,12 @@ def _decode_fields(pairs: list, ints: tuple, strings: tuple, time_field: str | N
                    strict: bool) -> dict | None:
     """Struct-style decode: keys fold case, nulls leave a field unset.
 
-    Returns None on a type error when ``strict``; otherwise a wrongly typed
-    value is skipped and the field keeps its value.
+    Of repeated keys only the last counts.  Returns None on a type error when
+    ``strict``; otherwise a wrongly typed value leaves its field unset.
     """
     fields = {f: 0 for f in ints}
     fields.update({f: "" for f in strings})
-    for key, value in pairs:
-        name = key.lower()
+    for name, value in {key.lower(): value for key, value in pairs}.items():
         if value is None:
             continue
         if name in ints:
@@ -116,7 +118,7 @@ def _decode_fields(pairs: list, ints: tuple, strings: tuple, time_field: str | N
                 return None
         elif name in strings:
             if isinstance(value, str):
-                fields[name] = value
+                fields[name] = _LONE_SURROGATE.sub("\ufffd", value)
             elif strict:
                 return None
         elif time_field is not None and name == time_field:

@@ -1,166 +1,158 @@
-"""Row numbers within a key that hold up when one key carries a third of the rows.
-
-``row_number() OVER (PARTITION BY key ORDER BY ...)`` sends every row of a
-key to one task.  Here the rows are range-partitioned by ``(key, order)``,
-so a hot key is spread over many tasks; each task numbers its slice, and a
-small table of slice sizes (one row per key and partition it touches) turns
-the local numbers into positions within the key.
-
-The numbered slices are checkpointed to the shared checkpoint folder (kept
-in memory only while the checkpoint is written): both the slice sizes and
-the rows must see one and the same range split, and a recomputation after a
-lost executor must not renumber rows.
+"""Row numbers and running values within a key that hold up when one key carries a third of the rows.
+
+A window over a key sends every row of the key to one task.  Here each key is
+cut into stretches of its order column: 65,536 consecutive ids, or one hour.
+Windows run inside the stretches, and what came before a stretch is summed up
+in a small table with one row per key and stretch.  It is one lazy plan, the
+same at every size, and a hot key is spread over as many tasks as it has
+stretches.
+
+Without a key, or where the order begins with text, rows are range-partitioned
+instead and numbered slice by slice.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chatlens.session import checkpoint_root
 
 _INDEX_BITS = 33
 _INDEX_MASK = (1 << _INDEX_BITS) - 1
+STRETCH_BITS = 16
+STRETCH_SECONDS = 3600
 
 
-def _name(c: str | Column) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def _sorted_by(names: list[str]) -> list[Column]:
+    """Sort columns by name, descending after a minus sign."""
+    return [F.col(n[1:]).desc() if n[0] == "-" else F.col(n) for n in names]
 
 
-# A key group above this many rows is spread over tasks by range; below it a
-# plain window sorts each group in one task.  Override with the session
-# setting ``chatlens.hotKeyRows``.
-HOT_KEY_ROWS = 2_000_000
+def _stretched(df: DataFrame, order: list[str]) -> tuple[DataFrame, bool]:
+    """Add ``_stretch``, which ascends in the direction of ``order``; False if its first column is text."""
+    first, descending = order[0].lstrip("-"), order[0][0] == "-"
+    kind = df.schema[first].dataType
+    if isinstance(kind, T.TimestampType):
+        stretch = F.floor(F.unix_micros(first) / (STRETCH_SECONDS * 1_000_000)).cast("long")
+    elif isinstance(kind, (T.LongType, T.IntegerType)):
+        stretch = F.shiftright(F.col(first).cast("long"), STRETCH_BITS)
+    else:
+        return df, False
+    # Nulls come first in ascending order and last in descending order.
+    none = F.lit(-(1 << 62))
+    return df.withColumn("_stretch", -F.coalesce(stretch, none) if descending else F.coalesce(stretch, none)), True
 
 
-def hot_key_rows(df: DataFrame, hot_rows: int | None) -> int:
-    if hot_rows is not None:
-        return hot_rows
-    return int(df.sparkSession.conf.get("chatlens.hotKeyRows", str(HOT_KEY_ROWS)))
+def _with_earlier(df: DataFrame, keys: list[str], summary: list[Column], earlier: list[Column]) -> DataFrame:
+    """Join every row with what ``earlier`` makes of the summaries of its key's earlier stretches."""
+    sums = df.groupBy(*keys, "_stretch").agg(*summary)
+    before = sums.select(*[F.col(k).alias(f"_of_{k}") for k in [*keys, "_stretch"]], *earlier)
+    same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in [*keys, "_stretch"]])
+    return df.join(before, same).drop(*[f"_of_{k}" for k in [*keys, "_stretch"]])
 
 
-def has_hot_key(df: DataFrame, keys: list[str], hot_rows: int | None = None) -> bool:
-    """Whether some key group holds more rows than one task should sort.
+def _before(keys: list[str]):
+    return Window.partitionBy(*keys).orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
 
-    One partial aggregate over the key columns; with no keys the whole frame
-    is one group.
-    """
-    limit = hot_key_rows(df, hot_rows)
-    if not keys:
-        return True
-    largest = df.groupBy(*keys).count().agg(F.max("count")).first()[0]
-    return (largest or 0) > limit
 
+def _inside(keys: list[str], order: list[str]):
+    return Window.partitionBy(*keys, "_stretch").orderBy(*_sorted_by(order))
 
-def positions_within(df: DataFrame, keys: list[str], order: list[str | Column],
-                     name: str = "position", total: str | None = None,
-                     partitions: int | None = None, dtype: str = "int",
-                     hot_rows: int | None = None) -> DataFrame:
+
+def positions_within(df: DataFrame, keys: list[str], order: list[str],
+                     name: str = "position", total: str | None = None, dtype: str = "int") -> DataFrame:
     """Add ``name`` = 1, 2, ... within each ``keys`` group in ``order``.
 
-    ``order`` columns (plain names sort ascending; pass ``F.col(c).desc()``
-    for descending) must make rows unique within a key, and keys must be
-    non-null.  With ``total`` set, also add the size of each key's group.
-    Small groups use a window; when a group exceeds the hot-key bound the
-    range split below is used.
+    ``order`` columns (descending after a minus sign, as in ``-id``) must make
+    rows unique within a key.  With ``total`` set,
+    also add the size of each key's group.  Null keys are one group.
     """
-    if not has_hot_key(df, keys, hot_rows):
-        w = Window.partitionBy(*keys).orderBy(*[_name(c) for c in order])
-        out = df.withColumn(name, F.row_number().over(w).cast(dtype))
-        if total:
-            out = out.withColumn(total, F.count(F.lit(1)).over(Window.partitionBy(*keys)))
-        return out
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    sort_cols = [F.col(k) for k in keys] + [_name(c) for c in order]
-    # Without a fixed count, adaptive execution may merge neighbouring ranges,
-    # which keeps every slice a contiguous run of the order.
-    split = (df.repartitionByRange(partitions, *sort_cols) if partitions
-             else df.repartitionByRange(*sort_cols))
+    staged, stretched = _stretched(df, order) if keys else (df, False)
+    if not stretched:
+        return _positions_by_range(df, keys, order, name, total, dtype)
+    earlier = [F.coalesce(F.sum("_n").over(_before(keys)), F.lit(0)).alias("_offset")]
+    if total:
+        earlier.append(F.sum("_n").over(Window.partitionBy(*keys)).alias(total))
+    out = _with_earlier(staged, keys, [F.count(F.lit(1)).alias("_n")], earlier)
+    return out.withColumn(name, (F.col("_offset") + F.row_number().over(_inside(keys, order))).cast(dtype)
+                          ).drop("_stretch", "_offset")
+
+
+def _positions_by_range(df: DataFrame, keys: list[str], order: list[str], name: str,
+                        total: str | None, dtype: str) -> DataFrame:
+    """Positions by range partitions.
+
+    The numbered slices are checkpointed to the shared checkpoint folder:
+    their sizes and their rows must see one and the same split, and a
+    recomputation after a lost executor must not renumber rows.
+    """
+    checkpoint_root(df.sparkSession)
+    sort_cols = [F.col(k) for k in keys] + _sorted_by(order)
+    # Adaptive execution may merge neighbouring ranges, which keeps every slice
+    # a contiguous run of the order.
     ranged = (
-        split
+        df.repartitionByRange(*sort_cols)
         .sortWithinPartitions(*sort_cols)
         .withColumn("_mono", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright("_mono", _INDEX_BITS))
         .withColumn("_idx", F.col("_mono").bitwiseAND(F.lit(_INDEX_MASK)))
         .drop("_mono")
-    ).persist()
-    numbered = ranged.checkpoint(eager=True)
-    ranged.unpersist()
-    ranged = numbered
+    ).checkpoint(eager=True)
     slices = ranged.groupBy("_part", *keys).agg(
         F.min("_idx").alias("_first"), F.count(F.lit(1)).alias("_n")
     )
     earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    cols = [
-        "_part", *keys, "_first",
-        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
-    ]
+    cols = [F.col(k).alias(f"_of_{k}") for k in ["_part", *keys]]
+    cols += ["_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")]
     if total:
         cols.append(F.sum("_n").over(Window.partitionBy(*keys)).alias(total))
-    slices = slices.select(*cols)
-    out = ranged.join(slices, ["_part", *keys]).withColumn(
+    same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in ["_part", *keys]])
+    out = ranged.join(slices.select(*cols), same).withColumn(
         name, (F.col("_offset") + F.col("_idx") - F.col("_first") + 1).cast(dtype)
     )
-    return out.drop("_part", "_idx", "_first", "_offset")
+    return out.drop("_part", "_idx", "_first", "_offset", *[f"_of_{k}" for k in ["_part", *keys]])
 
 
-def latest_marked_within(df: DataFrame, keys: list[str], order: list[str | Column],
-                         marked: Column, values: list[str], prefix: str = "last_",
-                         hot_rows: int | None = None) -> DataFrame:
+def latest_marked_within(df: DataFrame, keys: list[str], order: list[str],
+                         marked: Column, values: list[str], prefix: str = "last_") -> DataFrame:
     """For every row, ``values`` of the latest marked row at or before it within ``keys``.
 
-    This is ``last(value, ignorenulls) OVER (PARTITION BY keys ORDER BY ...)``
-    without sending a key to one task: with p = position among all rows and
-    r = position among rows of the same mark, a marked row is the r-th mark
-    and an unmarked row has p - r marks before it.  The k-th mark is then
-    found with an equi-join on (keys, k).  Rows before any mark get nulls.
+    ``order`` names columns, ascending, the first one a number or a time.  Rows
+    before any mark get nulls.
     """
-    flagged = df.withColumn("_mark", F.coalesce(marked, F.lit(False)))
-    if not has_hot_key(flagged, keys, hot_rows):
-        w = Window.partitionBy(*keys).orderBy(*[_name(c) for c in order]).rowsBetween(
-            Window.unboundedPreceding, Window.currentRow)
-        last = F.last(F.when(F.col("_mark"), F.struct(*[F.col(v) for v in values])),
-                      ignorenulls=True).over(w)
-        out = flagged.withColumn("_last", last)
-        for v in values:
-            out = out.withColumn(prefix + v, F.col(f"_last.{v}"))
-        return out.drop("_mark", "_last")
-    every = positions_within(flagged, keys, order, name="_p_all", dtype="long", hot_rows=0)
-    typed = positions_within(every, keys + ["_mark"], order, name="_p_mark", dtype="long",
-                             hot_rows=0)
-    typed = typed.withColumn(
-        "_k", F.when(F.col("_mark"), F.col("_p_mark")).otherwise(F.col("_p_all") - F.col("_p_mark"))
-    )
-    marks = typed.filter(F.col("_mark")).select(
-        *keys, F.col("_p_mark").alias("_k"), *[F.col(v).alias(prefix + v) for v in values]
-    )
-    return typed.join(marks, keys + ["_k"], "left").drop("_mark", "_p_all", "_p_mark", "_k")
-
-
-def running_balance_within(df: DataFrame, keys: list[str], order: list[str | Column],
-                           up: Column, name: str = "balance",
-                           hot_rows: int | None = None) -> DataFrame:
-    """Running count of ``up`` rows minus the other rows, in ``order`` within ``keys``.
-
-    Each row is a +1 (``up`` true) or a -1.  With p = position among all rows
-    and r = position among rows of the same sign, the balance just after a
-    +1 row is 2r - p and after a -1 row p - 2r, so no key is gathered into a
-    single task.
+    staged, _ = _stretched(df, order)
+    mark = F.when(F.coalesce(marked, F.lit(False)), F.struct(*order, *[F.col(v).alias(f"_v_{v}") for v in values]))
+    staged = staged.withColumn("_mark", mark)
+    out = _with_earlier(staged, keys, [F.max("_mark").alias("_latest")],
+                        [F.last("_latest", ignorenulls=True).over(_before(keys)).alias("_carried")])
+    so_far = _inside(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = out.withColumn("_last", F.coalesce(F.last("_mark", ignorenulls=True).over(so_far), "_carried"))
+    return out.withColumns({prefix + v: F.col(f"_last._v_{v}") for v in values}).drop(
+        "_stretch", "_mark", "_carried", "_last")
+
+
+def running_sum_within(df: DataFrame, keys: list[str], order: list[str], step: Column,
+                       name: str) -> DataFrame:
+    """Add ``name``, the sum of ``step`` up to each row in ``order`` within ``keys``.
+
+    The first column of ``order`` is a number or a time.
     """
-    flagged = df.withColumn("_up", up)
-    if not has_hot_key(flagged, keys, hot_rows):
-        w = Window.partitionBy(*keys).orderBy(*[_name(c) for c in order]).rowsBetween(
-            Window.unboundedPreceding, Window.currentRow)
-        step = F.when(F.col("_up"), F.lit(1)).otherwise(F.lit(-1))
-        return flagged.withColumn(name, F.sum(step).over(w).cast("long")).drop("_up")
-    every = positions_within(flagged, keys, order, name="_p_all", dtype="long", hot_rows=0)
-    typed = positions_within(every, keys + ["_up"], order, name="_p_sign", dtype="long",
-                             hot_rows=0)
-    return typed.withColumn(
-        name,
-        F.when(F.col("_up"), 2 * F.col("_p_sign") - F.col("_p_all"))
-        .otherwise(F.col("_p_all") - 2 * F.col("_p_sign")).cast("long"),
-    ).drop("_up", "_p_all", "_p_sign")
+    staged, _ = _stretched(df, order)
+    staged = staged.withColumn("_step", step)
+    out = _with_earlier(staged, keys, [F.sum("_step").alias("_sum")],
+                        [F.coalesce(F.sum("_sum").over(_before(keys)), F.lit(0)).alias("_offset")])
+    so_far = _inside(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return out.withColumn(name, (F.col("_offset") + F.sum("_step").over(so_far)).cast("long")).drop(
+        "_stretch", "_step", "_offset")
+
+
+def running_balance_within(df: DataFrame, keys: list[str], order: list[str], up: Column,
+                           name: str = "balance") -> DataFrame:
+    """Running count of ``up`` rows minus the other rows, in ``order`` within ``keys``."""
+    return running_sum_within(df, keys, order, F.when(up, F.lit(1)).otherwise(F.lit(-1)), name)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatlens.functions.intervals import sessions_at
-from chatlens.functions.ranking import positions_within
+from chatlens.functions.ranking import positions_within, running_sum_within
 from chatlens.operators.frames import TYPING, group_first_join
 from chatlens.sources.tables import distinct_log
 
@@ -147,13 +147,12 @@ def replay_pending(messages: DataFrame, conn_events: DataFrame) -> DataFrame:
         F.col("recipient_id").alias("u"), F.col("timestamp").alias("ts"), F.lit(1).alias("_kind"),
         F.col("id").alias("_tb"))
     order = ["ts", "_kind", "_tb"]
-    every = positions_within(opened.unionByName(pending), ["u"], order, name="_p_all", dtype="long")
-    typed = positions_within(every, ["u", "_kind"], order, name="_p_kind", dtype="long")
+    typed = running_sum_within(opened.unionByName(pending), ["u"], order, 1 - F.col("_kind"), name="_opens")
     conns = typed.filter(F.col("_kind") == 0).select(
-        "u", F.col("_p_kind").alias("_k"), F.col("_tb").alias("conn_id"))
+        "u", F.col("_opens").alias("_k"), F.col("_tb").alias("conn_id"))
     msgs = typed.filter(F.col("_kind") == 1).select(
         "u", F.col("_tb").alias("id"), F.col("ts").alias("timestamp"),
-        (F.col("_p_all") - F.col("_p_kind") + 1).alias("_k"))
+        (F.col("_opens") + 1).alias("_k"))
     assigned = msgs.join(conns, ["u", "_k"], "left").select(
         "id", F.col("u").alias("recipient_id"), "timestamp", "conn_id")
     placed = positions_within(assigned.filter(F.col("conn_id").isNotNull()), ["conn_id"],

@@ -23,14 +23,14 @@ def classify_frames(frames: DataFrame) -> DataFrame:
     Classes, first match wins: ``oversize`` (over 512 UTF-8 bytes), ``raw``
     (not a JSON object), ``command`` (``action`` is ``set_recipient``),
     ``raw`` (a known field of the wrong JSON type), ``no_type`` (JSON null,
-    or no type), ``structured``.  The size test runs in Spark, so oversize
-    frames never reach the decoder.
+    or no type), ``structured``.  Spark measures the size and passes only small
+    payloads to the decoder.
     """
     ship_package(frames.sparkSession)
     distinct = distinct_log(frames)
     small = F.octet_length("payload") <= MAX_FRAME_BYTES
     decoded = distinct.withColumn(
-        "d", F.when(small, decode_frames(F.col("payload")))
+        "d", F.when(small, decode_frames(F.when(small, F.col("payload"))))
     )
     return decoded.select(
         "seq", "conn_id", "user_id", "ts", "payload",

@@ -13,6 +13,9 @@ from chatlens.plans.socket import SocketLogs
 from chatlens.session import work_path
 from chatlens.sources.tables import read_table, write_table, written
 
+# The time of sends that were logged without one.
+UNDATED = dt.datetime(2026, 4, 1)
+
 
 def admit_direct_messages_job(spark: SparkSession, root: str) -> DataFrame:
     """Admission of every direct REST send, with message rows for the accepted ones."""
@@ -27,12 +30,13 @@ def admit_group_messages_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def append_messages_job(spark: SparkSession, root: str, messages_out: str | None = None,
-                        now: dt.datetime | None = None) -> DataFrame:
+                        now: dt.datetime = UNDATED) -> DataFrame:
     """Admit every REST send and append the accepted ones to a messages table.
 
     New ids continue above the largest stored id in ``seq`` order.  The
     rows are appended to the table folder ``messages_out`` (one writer per
-    table); the appended rows are returned.
+    table); the appended rows are returned.  ``now`` dates sends that came
+    without a time.
     """
     messages = read_table(spark, root, "messages")
     admitted = sends.admit_sends(read_table(spark, root, "send_requests"),

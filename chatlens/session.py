@@ -22,16 +22,18 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str | None = "local[*]", app: str = "chatlens",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the recommended settings.
 
-    With ``master=None`` the master comes from ``spark-submit``.
+    With ``master=None`` the master comes from ``spark-submit``.  The number of
+    shuffle partitions is the cluster's own unless it is given.
     """
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -44,7 +46,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     A cluster sets ``spark.checkpoint.dir`` to a folder every executor can
-    reach.  Only when it is unset (a laptop or a test) do we make one.
+    reach; without one this is an error.  With a local master a temporary
+    folder will do.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -52,6 +55,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="chatlens-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

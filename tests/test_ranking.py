@@ -1,59 +1,51 @@
-"""The range-split paths give the same answers as plain windows, hot keys included."""
-
-from hypothesis import given, settings
-from hypothesis import strategies as st
-from pyspark.sql import functions as F
-
-from chatlens.functions.ranking import (
-    latest_marked_within,
-    positions_within,
-    running_balance_within,
-)
+"""Positions and running values over stretches are those of plain windows, hot and null keys included."""
 
+import datetime as dt
 
-def _rows(spark, data):
-    return spark.createDataFrame(data, "k long, o long, flag boolean, v long")
-
+import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
-def _skewed(spark, n=3000):
-    # One key holds most rows, a few keys hold one row each.
-    data = [(0 if i % 10 else i, i, i % 7 == 0, i * 3) for i in range(n)]
-    return _rows(spark, data)
+from chatlens.functions import ranking
 
 
-def _collect(df, cols):
-    return sorted(tuple(r[c] for c in cols) for r in df.collect())
+@pytest.fixture(scope="module", params=["o", "t", "s"])
+def skewed(spark, request):
+    """One key holds most rows, some have one, a third have none; ordered by a number, a time or a text."""
+    start = dt.datetime(2026, 1, 1)
+    data = [(None if i % 3 == 0 else 0 if i % 10 else i, 977 * i if i % 50 else None, start + dt.timedelta(minutes=7 * i),
+             f"{i:05}", i, i % 7 == 0, i * 3) for i in range(2000)]
+    rows = spark.createDataFrame(data, "k long, o long, t timestamp, s string, tie long, flag boolean, v long")
+    return rows, request.param
 
 
-def test_positions_split_equals_window(spark):
-    df = _skewed(spark)
-    split = positions_within(df, ["k"], [F.col("o").desc()], total="n", hot_rows=0)
-    window = positions_within(df, ["k"], [F.col("o").desc()], total="n", hot_rows=10**9)
-    assert _collect(split, ["k", "o", "position", "n"]) == _collect(window, ["k", "o", "position", "n"])
+def collected(df, *columns):
+    return sorted((tuple(r[c] for c in columns) for r in df.collect()), key=repr)
 
 
-def test_latest_marked_split_equals_window(spark):
-    df = _skewed(spark)
-    split = latest_marked_within(df, ["k"], ["o"], F.col("flag"), ["v"], hot_rows=0)
-    window = latest_marked_within(df, ["k"], ["o"], F.col("flag"), ["v"], hot_rows=10**9)
-    assert _collect(split, ["k", "o", "last_v"]) == _collect(window, ["k", "o", "last_v"])
+@pytest.mark.parametrize("sign", ["", "-"])
+def test_positions(skewed, sign):
+    rows, first = skewed
+    order = F.col(first).desc() if sign else F.col(first)
+    wanted = rows.withColumn("n", F.count("*").over(Window.partitionBy("k"))).withColumn(
+        "position", F.row_number().over(Window.partitionBy("k").orderBy(order, "tie")))
+    got = ranking.positions_within(rows, ["k"], [sign + first, "tie"], total="n")
+    assert collected(got, "tie", "position", "n") == collected(wanted, "tie", "position", "n")
 
 
-def test_running_balance_split_equals_window(spark):
-    df = _skewed(spark)
-    split = running_balance_within(df, ["k"], ["o"], F.col("flag"), hot_rows=0)
-    window = running_balance_within(df, ["k"], ["o"], F.col("flag"), hot_rows=10**9)
-    assert _collect(split, ["k", "o", "balance"]) == _collect(window, ["k", "o", "balance"])
+def test_latest_mark_and_running_balance(skewed):
+    rows, first = skewed
+    if first == "s":
+        pytest.skip("running values are ordered by a number or a time")
+    so_far = Window.partitionBy("k").orderBy(first, "tie").rowsBetween(Window.unboundedPreceding, 0)
+    wanted = rows.withColumn("last_v", F.last(F.when(F.col("flag"), F.col("v")), ignorenulls=True).over(so_far))
+    got = ranking.latest_marked_within(rows, ["k"], [first, "tie"], F.col("flag"), ["v"])
+    assert collected(got, "tie", "last_v") == collected(wanted, "tie", "last_v")
+    wanted = rows.withColumn("balance", F.sum(F.when(F.col("flag"), 1).otherwise(-1)).over(so_far))
+    got = ranking.running_balance_within(rows, ["k"], [first, "tie"], F.col("flag"))
+    assert collected(got, "tie", "balance") == collected(wanted, "tie", "balance")
 
 
-@settings(max_examples=8, deadline=None)
-@given(st.lists(st.tuples(st.integers(0, 3), st.booleans()), min_size=1, max_size=60))
-def test_positions_match_python(spark, items):
-    data = [(k, i, f, i) for i, (k, f) in enumerate(items)]
-    got = _collect(positions_within(_rows(spark, data), ["k"], ["o"], hot_rows=0),
-                   ["k", "o", "position"])
-    want = []
-    for key in {k for k, *_ in data}:
-        ordered = sorted(o for k, o, *_ in data if k == key)
-        want += [(key, o, i + 1) for i, o in enumerate(ordered)]
-    assert got == sorted(want)
+def test_keyed_positions_run_no_job_before_the_result(spark):
+    rows = spark.range(10).withColumn("k", F.raise_error(F.lit("evaluated")).cast("long"))
+    ranking.positions_within(rows, ["k"], ["-id"])
