@@ -73,7 +73,7 @@ def positions_within(df: DataFrame, keys: list[str], order: list[str],
     """
     staged, stretched = _stretched(df, order) if keys else (df, False)
     if not stretched:
-        return _positions_by_range(df, keys, order, name, total, dtype)
+        return positions_by_range(df, keys, order, name, total, dtype)
     earlier = [F.coalesce(F.sum("_n").over(_before(keys)), F.lit(0)).alias("_offset")]
     if total:
         earlier.append(F.sum("_n").over(Window.partitionBy(*keys)).alias(total))
@@ -82,7 +82,7 @@ def positions_within(df: DataFrame, keys: list[str], order: list[str],
                           ).drop("_stretch", "_offset")
 
 
-def _positions_by_range(df: DataFrame, keys: list[str], order: list[str], name: str,
+def positions_by_range(df: DataFrame, keys: list[str], order: list[str], name: str,
                         total: str | None, dtype: str) -> DataFrame:
     """Positions by range partitions.
 
