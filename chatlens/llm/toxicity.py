@@ -108,6 +108,15 @@ def _pieces(text: str) -> np.ndarray:
     return words.distinct(piece[letter[3:n + 3] * letter[1:n + 1] * letter[2:n + 2] > 0])
 
 
+def _counted(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct values of all sets and how many sets hold each; empties the list to save memory."""
+    values = np.concatenate(sets)
+    sets.clear()
+    values.sort()
+    first = np.flatnonzero(np.append(True, values[1:] != values[:-1])).astype(np.int32)
+    return values[first], np.diff(first, append=np.int32(len(values)))
+
+
 class _Vectors:
     """Kernel vectors of pieces: their subsequences' codes and weights, scaled to length 1."""
 
@@ -194,11 +203,12 @@ class Detector:
         if not bad_texts or not clean:
             return
         n_clean = len(clean)
-        clean, in_clean = np.unique(np.concatenate(clean), return_counts=True)
+        clean, in_clean = _counted(clean)
         shared, support = np.unique(np.concatenate(bad_texts), return_counts=True)
         # A piece counts for the toxic texts it marks beyond what clean ones would lead to expect.
         place = np.minimum(np.searchsorted(clean, shared), len(clean) - 1)
         chance = np.where(clean[place] == shared, in_clean[place], 0) * len(bad_texts) / n_clean
+        del place, in_clean
         support = np.where(support > 8 * chance, support - 8 * chance, 0)
         least = 2 if len(bad_texts) > 3 else 1
         bad: dict[int, float] = {}
@@ -218,8 +228,8 @@ class Detector:
         for _ in range(ROUNDS):
             self.weights = _table(begin, support, good, random)
             # Next time, learn from the clean pieces that look worst too.
-            evidence = np.concatenate([_Vectors(clean[k:k + 100_000]).evidence(self.weights)
-                                       for k in range(0, len(clean), 100_000)])
+            evidence = np.concatenate([_Vectors(clean[k:k + 10_000]).evidence(self.weights).astype(np.float32)
+                                       for k in range(0, len(clean), 10_000)])
             good = np.union1d(good, clean[np.argsort(-evidence, kind="stable")[:4000]])
 
     def _calibrate(self, evidence: np.ndarray, toxic: np.ndarray) -> None:
