@@ -23,6 +23,8 @@ from chatlens.llm.common import prepare, read_columns
 
 # Share of a page's running text that a container must hold to be proposed.
 MOST_TEXT = 0.75
+# Parts that the pages of a host are dealt to.
+PARTS = 64
 
 _TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*(?:>|\Z)|(/?)([a-zA-Z][a-zA-Z0-9:-]*)"""
                   r"""((?:[^<>"']|"[^"]*(?:"|\Z)|'[^']*(?:'|\Z))*)(?:>|(?=<)|\Z))""", re.DOTALL)
@@ -170,9 +172,11 @@ def extract_texts(pages: DataFrame) -> DataFrame:
     # Longer articles have more weight: the text that a path holds decides.
     first = Window.partitionBy("host").orderBy(F.desc("chars"), F.desc("pages"), "path")
     winners = votes.withColumn("place", F.row_number().over(first)).where("place = 1").select("host", "path")
-    # Pages meet their host's path in a join; they travel compressed.
-    return (pages.mapInArrow(_compress, "page_id long, url string, host string, html binary")
-            .join(winners, "host", "left")
+    # Pages meet their host's path in a join; they travel compressed, a large host's in several parts.
+    packed = pages.mapInArrow(_compress, "page_id long, url string, host string, html binary").withColumn(
+        "part", F.pmod(F.xxhash64("page_id"), F.lit(PARTS)))
+    winners = winners.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PARTS - 1).cast("long"))))
+    return (packed.join(winners, ["host", "part"], "left")
             .select("page_id", "url", "html", "path")
             .mapInArrow(_extract, "page_id long, url string, text string, n_chars long"))
 
