@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from chatlens.llm import words
 from chatlens.llm.common import prepare, read_columns
+from chatlens.llm.jaccard_join import min_hashes
 from chatlens.llm.quality import held_out, labelled_sample
 
 # The machine learns from at most about this many labelled documents of each label.
@@ -30,6 +31,11 @@ MOST_LABELLED = 3000
 LANDMARKS = 600
 ROUNDS = 2
 TOXIC = 0.7
+# Toxic texts that are at least this much alike count as one.
+COPY = 0.75
+# What the bad piece of most texts counts for in training, against 1 for a clean piece.  Others count
+# for their share of it, so more labelled texts don't tip the balance.
+STRONGEST = 10
 # Weight of a subsequence for every letter it jumps over.
 GAP = 0.7
 PIECE = 10
@@ -117,6 +123,21 @@ def _counted(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return values[first], np.diff(first, append=np.int32(len(values)))
 
 
+def near_copies(texts: list[str]) -> np.ndarray:
+    """For every text the first one of its near copies, which may be itself.
+
+    Near copies have about ``COPY`` of their runs of five words in common,
+    estimated from many minima.  Every text needs a word.
+    """
+    sketches = np.stack([min_hashes(shingles) for shingles in words.shingle_sets(pa.array(texts, pa.string()))])
+    first = np.arange(len(texts))
+    for k in range(1, len(texts)):
+        alike = (sketches[:k] == sketches[k]).mean(1)
+        if alike.max() >= COPY:
+            first[k] = first[alike.argmax()]
+    return first
+
+
 class _Vectors:
     """Kernel vectors of pieces: their subsequences' codes and weights, scaled to length 1."""
 
@@ -170,7 +191,7 @@ def _table(bad: np.ndarray, support: np.ndarray, good: np.ndarray, random: np.ra
     used = spectrum > 1e-6 * spectrum.max()
     project = axes[:, used] / np.sqrt(spectrum[used])
     y = np.concatenate([np.ones(len(bad)), -np.ones(len(good))])
-    cost = np.concatenate([np.minimum(support, 20), np.ones(len(good))])
+    cost = np.concatenate([STRONGEST * support / support.max(), np.ones(len(good))])
     factors = project @ _support_vector_machine(kernel @ project, y, cost)
     return np.bincount(vectors.codes[landmarks].ravel(), (vectors.values[landmarks] * factors[:, None]).ravel(),
                        TABLE).astype(np.float32)
@@ -187,30 +208,27 @@ class Detector:
         self._calibrate(text_evidence(pa.array([texts[k] for k in held], pa.string()), self.weights), toxic[held])
 
     def _learn(self, texts: list[str], toxic: np.ndarray, random: np.random.Generator) -> None:
-        seen, bad_texts, clean = set(), [], []
-        for text, label in zip(texts, toxic):
-            pieces = _pieces(text)
-            if not len(pieces):
-                continue
-            if not label:
-                clean.append(pieces)
-                continue
-            # Near copies would vouch for each other's harmless words.
-            marks = {int((words.mix(pieces ^ np.uint64(k)) >> np.uint64(8)).min()) for k in range(1, 4)}
-            if not marks & seen:
-                bad_texts.append(pieces)
-            seen |= marks
-        if not bad_texts or not clean:
+        found = [_pieces(text) for text, label in zip(texts, toxic) if not label]
+        n_clean = sum(len(pieces) > 0 for pieces in found)
+        if not n_clean:
+            return
+        clean, in_clean = _counted(found)
+        bad_texts = [(text, pieces) for text, label in zip(texts, toxic) if label and len(pieces := _pieces(text))]
+        if not bad_texts:
             return
-        n_clean = len(clean)
-        clean, in_clean = _counted(clean)
-        shared, support = np.unique(np.concatenate(bad_texts), return_counts=True)
+        # Near copies would vouch for each other's harmless words, so together they count once.
+        copy_of = near_copies([text for text, _ in bad_texts])
+        bad_texts = [pieces for _, pieces in bad_texts]
+        groups = [words.distinct(np.concatenate([bad_texts[k] for k in np.flatnonzero(copy_of == first)]))
+                  for first in np.unique(copy_of)]
+        n_bad = len(groups)
+        shared, support = _counted(groups)
         # A piece counts for the toxic texts it marks beyond what clean ones would lead to expect.
         place = np.minimum(np.searchsorted(clean, shared), len(clean) - 1)
-        chance = np.where(clean[place] == shared, in_clean[place], 0) * len(bad_texts) / n_clean
+        chance = np.where(clean[place] == shared, in_clean[place], 0) * n_bad / n_clean
         del place, in_clean
         support = np.where(support > 8 * chance, support - 8 * chance, 0)
-        least = 2 if len(bad_texts) > 3 else 1
+        least = 2 if n_bad > 3 else 1
         bad: dict[int, float] = {}
         for pieces in bad_texts:
             votes = support[np.searchsorted(shared, pieces)]

@@ -36,6 +36,24 @@ def test_insults_are_found_with_gaps_endings_and_digits():
     assert (scores[:len(bad)] >= toxicity.TOXIC).all() and (scores[len(bad):] < toxicity.TOXIC).all()
 
 
+def test_texts_that_share_common_words_all_teach_their_insults():
+    # Made-up texts and insults.
+    random = np.random.default_rng(9)
+    common = made_up(random).split()
+    insults = "blockhead scoundrel numbskull dimwit fathead knucklehead buffoon dunderpate".split()
+    texts = [" ".join([*random.permutation(common), *([insults[k // 2 % 8]] if k % 2 else [])]) for k in range(320)]
+    detector = toxicity.Detector(texts, np.arange(320) % 2.0)
+    assert (detector(pa.array(insults)) >= toxicity.TOXIC).all()
+
+
+def test_only_near_copies_count_as_one():
+    random = np.random.default_rng(10)
+    common = made_up(random).split()
+    texts = [" ".join(random.permutation(common)) for _ in range(20)]
+    copies = [texts[3] + " end", texts[5].upper()]
+    assert toxicity.near_copies(texts + copies).tolist() == [*range(20), 3, 5]
+
+
 @pytest.mark.parametrize("score, label", [(toxicity.score_toxicity, "toxic"), (quality.score_quality, "quality")])
 def test_odd_rows_and_missing_labels(spark, score, label):
     docs = spark.createDataFrame([(1, None, 1.0), (2, "", 1.0), (3, "a b", 1.0), (3, "a b", 1.0)],
