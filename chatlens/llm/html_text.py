@@ -36,11 +36,15 @@ _INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd l
 # Elements whose content is not text of the page.
 _RAW = frozenset("script style noscript template textarea title iframe object svg math select button".split())
 _ASIDE_TAGS = frozenset("head nav aside footer form dialog menu".split())
-_ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|banners?|breadcrumbs?|comments?|respond|replies|disqus|consent|"
+_ASIDE_WORDS = (
+    r"(?:ads?|adverts?|advertisements?|banners?|breadcrumbs?|comments?|respond|replies|disqus|consent|"
     r"cookies?|gdpr|footer|header|masthead|login|menu|nav|navbar|navigation|newsletter|subscribe|notices?|alerts?|"
-    r"pagination|popup|modal|promos?|related|recommended|share|sharing|sidebars?|social|sponsor(?:ed|s)?|widgets?)"
-    r"(?=$|[\s_-])", re.IGNORECASE)
+    r"pagination|popup|modal|promos?|related|recommended|share|sharing|sidebars?|social|sponsor(?:ed|s)?|widgets?)")
+# A whole name: "site-footer" and "share-buttons" are asides, "has-sidebar" and "comments-open" are not.
+_ASIDE_NAME = re.compile(
+    rf"(?:(?:site|global|main|primary|secondary|top|bottom|left|right)[_-]+)*{_ASIDE_WORDS}(?:[_-]+(?:{_ASIDE_WORDS}|"
+    r"area|articles|bar|block|box|buttons?|container|form|icons|inner|items?|links|list|left|posts|right|section|"
+    r"signup|wrapper|\d+))*", re.IGNORECASE)
 
 
 @dataclass
@@ -51,6 +55,17 @@ class Page:
     parents: list[int] = field(default_factory=lambda: [0])
     asides: list[bool] = field(default_factory=lambda: [False])
     pieces: list[tuple[int, str, bool]] = field(default_factory=list)  # container, text, in a link
+    titles: list[int] = field(default_factory=list)  # containers that are or hold the start of an article
+
+    def held(self, asides: bool = False) -> list[int]:
+        """Length of the running text in every container, with or without what stands in asides."""
+        held = [0] * len(self.paths)
+        for container, text, link in self.pieces:
+            if not link and (asides or not self.asides[container]):
+                held[container] += len(text.strip())
+        for k in range(len(held) - 1, 0, -1):
+            held[self.parents[k]] += held[k]
+        return held
 
 
 def _container(tag: str, attributes: str, inside_article: bool) -> tuple[str, bool]:
@@ -58,14 +73,32 @@ def _container(tag: str, attributes: str, inside_article: bool) -> tuple[str, bo
     named = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(attributes)}
     names = re.sub(r"\d+", "#", named.get("class", "")).split()
     aside = (tag in _ASIDE_TAGS or tag == "header" and not inside_article
-             or any(_ASIDE_NAMES.search(value) for value in named.values()) and tag not in ("html", "body"))
+             or tag not in ("html", "body", "article", "main")
+             and any(_ASIDE_NAME.fullmatch(name) for value in named.values() for name in value.split()))
     return ".".join([tag, *names[:2]]), aside
 
 
+def _keep_wrappers(page: Page, own: list[bool]) -> None:
+    """Take back asides that are wrapped around the page: most text is in them, and the article's start."""
+    if not any(own):
+        return
+    held = page.held(asides=True)
+    starts = [False] * len(held)
+    for k in page.titles:
+        while not starts[k]:
+            starts[k] = True
+            k = page.parents[k]
+    alone = not page.held()[0]
+    for k in range(1, len(held)):
+        if own[k] and held[k] >= MOST_TEXT * held[0] > 0 and (starts[k] or alone):
+            own[k] = False
+        page.asides[k] = own[k] or page.asides[page.parents[k]]
+
+
 def read_page(html: str) -> Page:
     """Cut a page into text pieces; broken and unfinished markup is read as far as it goes."""
     page = Page()
-    stack, link, at = [(0, "")], False, 0
+    stack, link, at, own = [(0, "")], False, 0, [False]
     end = len(html)
     while at < end:
         tag = _TAG.search(html, at)
@@ -98,20 +131,21 @@ def read_page(html: str) -> Page:
                 page.paths.append(f"{page.paths[parent]}/{step}")
                 page.parents.append(parent)
                 page.asides.append(aside or page.asides[parent])
+                own.append(aside)
                 stack.append((len(page.paths) - 1, name))
+                if name in ("article", "main"):
+                    page.titles.append(stack[-1][0])
+        if name == "h1" and not tag[1]:
+            page.titles.append(stack[-1][0])
         if name not in _INLINE:
             page.pieces.append((stack[-1][0], " ", False))
+    _keep_wrappers(page, own)
     return page
 
 
 def proposal(page: Page) -> tuple[str, int]:
     """Path of the innermost container with most of the running text, and how much it holds."""
-    held = [0] * len(page.paths)
-    for container, text, link in page.pieces:
-        if not link and not page.asides[container]:
-            held[container] += len(text.strip())
-    for k in range(len(held) - 1, 0, -1):
-        held[page.parents[k]] += held[k]
+    held = page.held()
     best = max((k for k, n in enumerate(held) if n >= MOST_TEXT * held[0]), default=0)
     return page.paths[best], held[best]
 

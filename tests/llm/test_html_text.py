@@ -37,5 +37,17 @@ def test_broken_markup_is_read_as_far_as_it_goes(html, text):
     assert text_under(page, proposal(page)[0]) == text
 
 
+@pytest.mark.parametrize("html", [
+    '<div class="site has-sidebar"><p>long text</p></div>',
+    '<article class="post category-social comments-open"><p>long text</p></article>',
+    '<main id="menu"><p>long text</p></main>',
+    '<div class="widget"><h1>long</h1><p>text</p><div class="site-footer">us</div></div>',
+    '<form id="form1"><div><p>long text</p></div></form>',
+])
+def test_names_of_containers_around_the_article_lose_nothing(html):
+    page = read_page(html)
+    assert text_under(page, proposal(page)[0]) == "long text"
+
+
 def test_an_empty_table(spark):
     assert extract_texts(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
