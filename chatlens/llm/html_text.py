@@ -151,12 +151,15 @@ def proposal(page: Page) -> tuple[str, int]:
 
 
 def text_under(page: Page, path: str | None) -> str:
-    """Text of the containers at ``path``, or of the page's own proposal where it has none there."""
-    chosen = [False] * len(page.paths)
+    """Text of the containers at ``path``, or of the page's own proposal where most text is not there."""
+    chosen, held = [False] * len(page.paths), page.held()
     for wanted in (path, proposal(page)[0]):
+        inside = 0
         for k in range(len(chosen)):
-            chosen[k] = page.paths[k] == wanted or k > 0 and chosen[page.parents[k]]
-        if any(chosen):
+            within = k > 0 and chosen[page.parents[k]]
+            chosen[k] = page.paths[k] == wanted or within
+            inside += held[k] * (chosen[k] and not within)
+        if any(chosen) and 2 * inside >= held[0]:
             break
     text = "".join(t for k, t, _ in page.pieces if chosen[k] and not page.asides[k])
     return " ".join(unescape(text).split())
@@ -202,9 +205,9 @@ def extract_texts(pages: DataFrame) -> DataFrame:
     host = F.lower(F.coalesce(F.regexp_extract("url", r"://([^/?#]*)", 1), F.lit("")))
     pages = pages.select("page_id", "url", "html", host.alias("host"))
     votes = (pages.select("host", "html").mapInArrow(_propose, "host string, path string, chars long")
-             .groupBy("host", "path").agg(F.count("*").alias("pages"), F.sum("chars").alias("chars")))
-    # Longer articles have more weight: the text that a path holds decides.
-    first = Window.partitionBy("host").orderBy(F.desc("chars"), F.desc("pages"), "path")
+             .where("chars > 0").groupBy("host", "path").agg(F.count("*").alias("pages"), F.sum("chars").alias("chars")))
+    # Every page with text has one vote, however long it is.
+    first = Window.partitionBy("host").orderBy(F.desc("pages"), F.desc("chars"), "path")
     winners = votes.withColumn("place", F.row_number().over(first)).where("place = 1").select("host", "path")
     # Pages meet their host's path in a join; they travel compressed, a large host's in several parts.
     packed = pages.mapInArrow(_compress, "page_id long, url string, host string, html binary").withColumn(

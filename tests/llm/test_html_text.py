@@ -49,5 +49,16 @@ def test_names_of_containers_around_the_article_lose_nothing(html):
     assert text_under(page, proposal(page)[0]) == "long text"
 
 
+def test_pages_have_one_vote_each_and_keep_most_of_their_text(spark):
+    table = "<article><p>lead</p><table><tr><td>%s</table></article>"
+    listed = "<section><table><tr><td>%s</table></section>"
+    got = texts(spark, [("http://a.org/1", listed % ("cell " * 900)), ("http://a.org/2", table % "x"),
+                        ("http://a.org/3", "<article>three</article>"), ("http://a.org/4", "<article>four</article>"),
+                        ("http://a.org/5", "<article>five</article><section><table><tr><td>5</table></section>")])
+    assert got == {0: ("cell " * 900).strip(), 1: "lead x", 2: "three", 3: "four", 4: "five"}
+    page = read_page("<article><p>A long running text</p><table><tr><td>1</table></article>")
+    assert text_under(page, "/article/table") == "A long running text 1"
+
+
 def test_an_empty_table(spark):
     assert extract_texts(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
