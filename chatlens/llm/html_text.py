@@ -143,10 +143,41 @@ def read_page(html: str) -> Page:
     return page
 
 
+def _whole_article(page: Page, inner: int) -> int:
+    """The container of the article whose longest part is ``inner``: heading and lead often stand outside it.
+
+    That is the article or main element around it.  Without one, containers count as long as they add
+    nothing but running text of their own.
+    """
+    above = [inner]
+    while above[-1]:
+        above.append(page.parents[above[-1]])
+    steps = [page.paths[k].rsplit("/", 1)[-1].split(".")[0] for k in above]
+    for tag in ("article", "main"):
+        if tag in steps:
+            return above[steps.index(tag)]
+    own, linked, total = ([0] * len(page.paths) for _ in range(3))
+    for k, text, link in page.pieces:
+        if not page.asides[k]:
+            (linked if link else own)[k] += len(text.strip())
+            total[k] += len(text.strip())
+    for k in range(len(total) - 1, 0, -1):
+        total[page.parents[k]] += total[k]
+    best = inner
+    for k, outer, tag in zip(above, above[1:], steps[1:]):
+        added = own[outer] + linked[outer]
+        if tag in ("", "html", "body") or linked[outer] > own[outer] or total[outer] > total[k] + added:
+            break
+        if own[outer]:
+            best = outer
+    return best
+
+
 def proposal(page: Page) -> tuple[str, int]:
-    """Path of the innermost container with most of the running text, and how much it holds."""
+    """Path of the container that holds the article with most of the running text, and how much it holds."""
     held = page.held()
     best = max((k for k, n in enumerate(held) if n >= MOST_TEXT * held[0]), default=0)
+    best = _whole_article(page, best)
     return page.paths[best], held[best]
 
 

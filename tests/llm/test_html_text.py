@@ -60,5 +60,14 @@ def test_pages_have_one_vote_each_and_keep_most_of_their_text(spark):
     assert text_under(page, "/article/table") == "A long running text 1"
 
 
+@pytest.mark.parametrize("html", [
+    "<article><h1>Title</h1><p>lead</p><div class='body'>%s</div></article>",
+    "<body><div class='page'><div class='post'><h1>Title</h1><p>lead</p><div>%s</div></div><div><a>Home</a></div></div>",
+])
+def test_heading_and_lead_outside_the_body_container_are_kept(html):
+    page = read_page(html % ("long text " * 50))
+    assert text_under(page, proposal(page)[0]) == "Title lead " + ("long text " * 50).strip()
+
+
 def test_an_empty_table(spark):
     assert extract_texts(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
