@@ -52,15 +52,34 @@ def plain_address(url: str | Column) -> Column:
     return F.when(url.contains("://"), F.concat(host, F.when(path == "", F.lit("/")).otherwise(path), query))
 
 
+def resolved(target: str, source: str) -> Column:
+    """The full address of a link on the page ``source``."""
+    link, page = F.col(target), F.regexp_replace(source, r"(?s)[?#].*$", "")
+    root = F.regexp_extract(page, r"(?s)^(.*?://[^/]*)", 1)
+    folder = F.concat(root, F.regexp_extract(page, r"(?s)^.*?://[^/]*(.*/)?", 1))
+    folder = F.when(folder == root, F.concat(root, F.lit("/"))).otherwise(folder)
+    full = (F.when(link.rlike(r"^[a-zA-Z][a-zA-Z0-9+.-]*:"), link)
+            .when(link.startswith("//"), F.concat(F.regexp_extract(page, r"(?s)^(.*?:)//", 1), link))
+            .when(link.startswith("/"), F.concat(root, link))
+            .when(link.rlike("^[?#]"), F.concat(page, link))
+            .otherwise(F.concat(folder, link)))
+    # Steps "." and ".." of the path are walked.
+    path = F.regexp_replace(path_of(full), r"/(\.\.?)$", "/$1/")
+    steps = F.aggregate(F.split(path, "/"), F.array().cast("array<string>"), lambda done, step: (
+        F.when(step == "..", F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(1))))
+        .when(step == ".", done).otherwise(F.concat(done, F.array(step)))))
+    return F.when(path.rlike(r"/\.\.?/"), F.concat(
+        F.regexp_extract(full, r"(?s)^(.*?://[^/?#]*)", 1), F.array_join(steps, "/"),
+        F.regexp_extract(full, r"(?s)^[^?#]*(.*)$", 1))).otherwise(full)
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """``(source, target)`` of the canonical links and redirects that pages state in their HTML."""
     tag = F.explode(F.array(
         F.regexp_extract(F.regexp_extract("html", _CANONICAL, 0), r"(?is)\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1),
         F.regexp_extract(F.regexp_extract("html", _REFRESH, 0), r"(?is)\burl\s*=\s*[\"']?([^\"'\s>]+)", 1)))
-    root = F.regexp_extract("source", r"(?s)^(.*?://[^/?#]*)", 1)
     return (pages.select(F.col("url").alias("source"), tag.alias("target")).where("target <> ''")
-            .withColumn("target", F.when(F.col("target").startswith("/"), F.concat(root, "target"))
-                        .otherwise(F.col("target"))))
+            .withColumn("target", resolved("target", "source")))
 
 
 def match_rules(urls: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES) -> DataFrame:
@@ -87,14 +106,18 @@ def judge_pages(pages: DataFrame, links: DataFrame, rules: Sequence[tuple[str, s
     ``alias_of``, the smallest address of the page's component.  Pages whose
     aliases decide nothing are allowed, as are null and broken addresses.
     """
-    links = links.select(plain_address("source").alias("left"), plain_address("target").alias("right")).dropna()
+    links = links.select("source", "target", plain_address("source").alias("left"),
+                         plain_address("target").alias("right")).dropna()
     aliases = connected_components(links, native=True)
     judged = match_rules(pages.select("page_id", "url"), rules).withColumn("node", plain_address("url"))
     judged = (judged.join(aliases, "node", "left")
               .withColumn("component", F.coalesce("component", "node")))
-    # The addresses that decide: those of pages, their plain spelling, and both ends of links.
+    # The addresses that decide: those of pages and both ends of links, as written and in plain spelling.
+    ends = (links.select(F.explode(F.array("source", "target")).alias("url")).distinct()
+            .withColumn("node", plain_address("url")).join(aliases, "node", "left")
+            .select(F.coalesce("component", "node").alias("component"), "url"))
     named = match_rules(
-        aliases.select("component", F.concat(F.lit("://"), "node").alias("url"))
+        ends.unionByName(aliases.select("component", F.concat(F.lit("://"), "node").alias("url")))
         .unionByName(judged.select("component", F.concat(F.lit("://"), "node").alias("url"))), rules)
     decided = (named.select("component", "verdict").unionByName(judged.select("component", "verdict"))
                .where("verdict is not null and component is not null")

@@ -34,5 +34,20 @@ def test_pages_name_their_own_aliases(spark):
         ("http://a.org/x", "http://a.org/y"), ("http://a.org/x", "http://b.org/"), (None, "http://c.org")}
 
 
+def test_link_targets_are_judged_as_written(spark):
+    urls = ["http://short.io/1", "http://example.com/de", "http://short.io/2"]
+    links = [("http://short.io/1", "https://example.com/de/"), ("http://short.io/2", "http://example.com/fr/")]
+    assert [v[3] for _, v in sorted(judged(spark, urls, links).items())] == ["block", "block", "allow"]
+
+
+def test_links_are_resolved_against_their_page(spark):
+    cases = {"//b.org/x": "https://b.org/x", "y.html": "https://a.org/d/y.html", "../z?q=../r": "https://a.org/z?q=../r",
+             "/../w/./v/..": "https://a.org/w/", "?p=2": "https://a.org/d/e?p=2", "HTTP://c.org/": "HTTP://c.org/"}
+    rows = [(k, "https://a.org/d/e?u=/f/#g", f"<link rel=canonical href='{href}'>") for k, href in enumerate(cases)]
+    rows.append((9, "http://a.org", "<link rel=canonical href=x>"))
+    links = page_links(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert sorted(r.target for r in links.collect()) == sorted([*cases.values(), "http://a.org/x"])
+
+
 def test_an_empty_table(spark):
     assert judged(spark, []) == {}
