@@ -16,8 +16,9 @@ cells must see too, and cells are joined the same way until they are small.
 Copies are folded into one representative before any of this, and the result
 is connected components, so a group of copies never becomes a list of pairs.
 A region too large for one task is dealt over blocks: blocks are joined on
-their own, and only documents that are still apart from their region's main
-component are shown to every block.
+their own.  Documents that are still apart from their region's main component
+are then dealt into parts, and every part is joined with every block, so a task
+never holds more than one of each.
 """
 
 from __future__ import annotations
@@ -206,6 +207,21 @@ def _candidate_sets(keep):
     return run
 
 
+def _meetings(sets: DataFrame) -> DataFrame:
+    """``sets`` with the ``block`` of every task in which they meet others of their region.
+
+    Each unsettled set meets all sets.  A task holds one of the region's ``parts``
+    of unsettled sets and one of its ``blocks`` of all sets.
+    """
+    home = F.pmod(F.xxhash64("class_id"), F.col("blocks"))
+    part = F.pmod(F.xxhash64("class_id", F.lit("part")), F.col("parts"))
+    zero = F.lit(0).cast("long")
+    at_home = F.transform(F.sequence(zero, F.col("parts").cast("long") - 1), lambda p: p * F.col("blocks") + home)
+    with_part = F.transform(F.sequence(zero, F.col("blocks").cast("long") - 1), lambda b: part * F.col("blocks") + b)
+    return sets.withColumn("block", F.explode(
+        F.when(F.col("settled"), at_home).otherwise(F.array_union(at_home, with_part))))
+
+
 def _links(docs: DataFrame, classes: DataFrame, regions: DataFrame) -> DataFrame:
     """Edges that join every pair of linked sets, directly or through others."""
     sizes = (regions.join(classes.select(F.col("class_id").alias("node"), "n_shingles"), "node")
@@ -233,17 +249,18 @@ def _links(docs: DataFrame, classes: DataFrame, regions: DataFrame) -> DataFrame
                           .unionByName(sets.where(shared).withColumn("block", every))), "links")
     if members.isEmpty():
         return first
-    # Then whatever is not in its region's largest component meets every block.
+    # Then whatever is not in its region's largest component meets every block, one part at a time.
     large = regions.where("blocks > 1").join(
         connected_components(first).withColumnRenamed("node", "class_id"), "class_id", "left").withColumn(
         "component", F.coalesce("component", "class_id"))
     main = (large.groupBy("region", "component").count().groupBy("region")
             .agg(F.max(F.struct("count", "component")).alias("main")).select("region", "main.component"))
     settled = large.join(main, ["region", "component"]).select("class_id", F.lit(True).alias("settled"))
-    again = sets.where("blocks > 1").join(settled, "class_id", "left")
-    return first.unionByName(stored(joined(
-        again.where("settled").withColumn("block", home)
-        .unionByName(again.where("settled is null").withColumn("block", every))), "links_left"))
+    parts = (large.join(settled, "class_id", "left_anti")
+             .join(classes.select("class_id", "n_shingles"), "class_id").groupBy("region")
+             .agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("parts")))
+    again = sets.where("blocks > 1").join(settled, "class_id", "left").join(parts, "region")
+    return first.unionByName(stored(joined(_meetings(again)), "links_left"))
 
 
 def jaccard_components(docs: DataFrame) -> DataFrame:

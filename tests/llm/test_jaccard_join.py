@@ -64,5 +64,18 @@ def test_cells_and_guests_lose_no_link():
     assert len(pairs) == len(set(group.tolist())) == len(set(region.group.tolist()))
 
 
+def test_unsettled_sets_meet_all_others_in_tasks_of_bounded_size(spark):
+    # 800 sets in 8 blocks of 100, where 600 are unsettled and dealt into 6 parts.
+    sets = spark.range(800).selectExpr("id as class_id", "id < 200 as settled", "8 as blocks", "6 as parts")
+    tasks = {}
+    for row in jaccard_join._meetings(sets).collect():
+        tasks.setdefault(row.block, []).append(row.class_id)
+    met = np.zeros((800, 800), bool)
+    for members in tasks.values():
+        assert len(members) == len(set(members)) < 300
+        met[np.ix_(members, members)] = True
+    assert met[200:].all()
+
+
 def test_an_empty_table_has_no_components(spark):
     assert jaccard_join.jaccard_components(spark.createDataFrame([], "doc_id long, text string")).count() == 0
