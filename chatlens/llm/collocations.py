@@ -37,11 +37,11 @@ _ENDS[list(PIECE_ENDS.encode())] = True
 _WORDS = np.ones(256, np.uint8)
 _WORDS[list((PIECE_ENDS + " \t").encode())] = 0
 
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 20
 # Suffixes that a task merges before it passes them on.
-MERGED_SUFFIXES = 1 << 20
+MERGED_SUFFIXES = 1 << 19
 # Suffixes that one task sorts, and above which a pair of leading words is counted by Spark instead.
-SORTED_SUFFIXES = 1 << 21
+SORTED_SUFFIXES = 1 << 20
 _PLAIN_SORT = 4096
 
 
@@ -199,8 +199,12 @@ def count_phrases(docs: DataFrame, words: DataFrame, longest: int = LONGEST, lea
     suffixes = stored(docs.select("lang", "text").mapInArrow(
         _suffixes(frequent, longest), ", ".join(f"{c} long" for c in [*names, "n"])), "suffixes")
     # So many suffixes may begin with one pair of words that no task can sort them; Spark adds those up.
+    # A pair is never more frequent than its words, of which few are frequent enough.
     leading = names[:2]
-    heavy = stored(suffixes.groupBy(*leading).count().where(F.col("count") > most_sorted).select(*leading), "heavy_pairs")
+    common, crowds = words.where(F.col("n") > most_sorted), suffixes
+    for name in leading:
+        crowds = crowds.join(F.broadcast(common.select(F.col("word_id").alias(name))), name, "left_semi")
+    heavy = stored(crowds.groupBy(*leading).count().where(F.col("count") > most_sorted).select(*leading), "heavy_pairs")
     tasks = max(-(-suffixes.count() // most_sorted), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     phrases = suffixes.join(heavy, leading, "left_anti").repartition(tasks, *leading).mapInArrow(
         _frequent(longest, least), "phrase array<long>, f long")

@@ -59,7 +59,7 @@ def test_phrases_equal_plain_counts(spark, odd_texts, monkeypatch):
 def test_crowded_pairs_are_counted_alike(spark, odd_texts):
     docs = spark.createDataFrame([(*r, "x", "y") for r in odd_texts], SCHEMA)
     words = collocations.count_words(docs)
-    sorted_, added = (collocations.count_phrases(docs, words, most_sorted=n) for n in (1 << 21, 4))
+    sorted_, added = (collocations.count_phrases(docs, words, most_sorted=n) for n in (1 << 20, 4))
     assert rows_of_spark(sorted_) == rows_of_spark(added)
 
 
