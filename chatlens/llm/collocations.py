@@ -231,8 +231,8 @@ def mine_collocations(docs: DataFrame, longest: int = LONGEST, least: int = LEAS
     """
     words = stored(count_words(docs), "words")
     phrases = count_phrases(docs, words, longest, least)
-    counts = phrases.unionByName(words.where(F.col("n") >= least).select(
-        F.array("word_id").alias("phrase"), F.col("n").alias("f")))
+    frequent = words.where(F.col("n") >= least)
+    counts = phrases.unionByName(frequent.select(F.array("word_id").alias("phrase"), F.col("n").alias("f")))
     cuts = (phrases.select("phrase", F.col("f").alias("a"), F.explode(F.sequence(F.lit(1), F.size("phrase") - 1)).alias("k"))
             .withColumn("first", F.slice("phrase", F.lit(1), F.col("k")))
             .withColumn("rest", F.slice("phrase", F.col("k") + 1, F.size("phrase"))))
@@ -251,7 +251,7 @@ def mine_collocations(docs: DataFrame, longest: int = LONGEST, least: int = LEAS
         F.coalesce(100 * F.col("longer") < COVERED_PERCENT * F.col("a"), F.lit(True))), "collocations")
     # Words are looked up by their ids and put together again.
     named = kept.select("phrase", F.posexplode("phrase").alias("at", "word_id")).join(
-        words.select("word_id", "lang", "word"), "word_id").groupBy("phrase").agg(
+        frequent.select("word_id", "lang", "word"), "word_id").groupBy("phrase").agg(
         F.min("lang").alias("lang"), F.array_sort(F.collect_list(F.struct("at", "word"))).alias("words"))
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
     out = kept.join(named, "phrase").select(

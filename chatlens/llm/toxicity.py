@@ -39,6 +39,8 @@ STRONGEST = 10
 # Weight of a subsequence for every letter it jumps over.
 GAP = 0.7
 PIECE = 10
+# Rows of the kernel matrix that are worked on at a time.
+BLOCK_ROWS = 4000
 
 _LETTERS = np.full(256, 31, np.uint32)
 _LETTERS[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = 0
@@ -156,8 +158,8 @@ class _Vectors:
         return (weights[self.codes] * self.values).sum(1)
 
     def kernel(self, landmarks: np.ndarray) -> np.ndarray:
-        """Kernel values of all pieces against some of them."""
-        out, vector = np.empty((len(self.codes), len(landmarks))), np.zeros(TABLE)
+        """Kernel values of all pieces against some of them, in 32 bits."""
+        out, vector = np.empty((len(self.codes), len(landmarks)), np.float32), np.zeros(TABLE)
         for k, mark in enumerate(landmarks):
             np.add.at(vector, self.codes[mark], self.values[mark])
             out[:, k] = (vector[self.codes] * self.values).sum(1)
@@ -172,9 +174,16 @@ def _support_vector_machine(z: np.ndarray, y: np.ndarray, cost: np.ndarray) -> n
     """
     weights = np.zeros(z.shape[1])
     for _ in range(30):
-        inside = y * (z @ weights - 1) < 1
-        rows = z[inside] * cost[inside, None]
-        new = np.linalg.solve(np.eye(z.shape[1]) + z[inside].T @ rows, rows.T @ (y[inside] + 1))
+        # Only sums over the rows are held in full precision, a block of rows at a time.
+        square, target = np.eye(z.shape[1]), np.zeros(z.shape[1])
+        for k in range(0, len(z), BLOCK_ROWS):
+            rows, sign = z[k:k + BLOCK_ROWS].astype(float), y[k:k + BLOCK_ROWS]
+            inside = sign * (rows @ weights - 1) < 1
+            rows, sign = rows[inside], sign[inside]
+            weighted = rows * cost[k:k + BLOCK_ROWS][inside, None]
+            square += rows.T @ weighted
+            target += weighted.T @ (sign + 1)
+        new = np.linalg.solve(square, target)
         if np.allclose(new, weights, atol=1e-6):
             break
         weights = new
@@ -187,12 +196,15 @@ def _table(bad: np.ndarray, support: np.ndarray, good: np.ndarray, random: np.ra
     landmarks = np.concatenate([np.argsort(-support, kind="stable")[:LANDMARKS // 2],
                                 len(bad) + random.permutation(len(good))[:LANDMARKS // 2]])
     kernel = vectors.kernel(landmarks)
-    spectrum, axes = np.linalg.eigh(kernel[landmarks])
+    spectrum, axes = np.linalg.eigh(kernel[landmarks].astype(float))
     used = spectrum > 1e-6 * spectrum.max()
     project = axes[:, used] / np.sqrt(spectrum[used])
     y = np.concatenate([np.ones(len(bad)), -np.ones(len(good))])
     cost = np.concatenate([STRONGEST * support / support.max(), np.ones(len(good))])
-    factors = project @ _support_vector_machine(kernel @ project, y, cost)
+    z = kernel[:, :project.shape[1]]  # the kernel's place is used again
+    for k in range(0, len(kernel), BLOCK_ROWS):
+        z[k:k + BLOCK_ROWS] = kernel[k:k + BLOCK_ROWS] @ project
+    factors = project @ _support_vector_machine(z, y, cost)
     return np.bincount(vectors.codes[landmarks].ravel(), (vectors.values[landmarks] * factors[:, None]).ravel(),
                        TABLE).astype(np.float32)
 
