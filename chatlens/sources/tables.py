@@ -48,6 +48,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def remove_written(spark: SparkSession, path: str) -> None:
+    """Remove a folder of parts that the caller wrote earlier in the same run."""
+    fs, hpath = _fs_path(spark, path)
+    fs.delete(hpath, True)
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (works on any Hadoop file system)."""
     fs, hpath = _fs_path(spark, path)

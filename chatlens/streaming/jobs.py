@@ -3,8 +3,10 @@ and returns its final result.
 
 Every job takes ``(spark, root)`` plus an optional ``work`` folder (state,
 outputs and the query checkpoint; pass the same folder to resume after a
-stop) and ``max_files`` (files per micro-batch).  The logs must arrive in
-``seq`` order across micro-batches; within one micro-batch any order works.
+stop) and ``max_files`` (files per micro-batch).  Jobs over several logs wait
+until all of them have been read up to a ``seq``, so the logs may be split
+differently.  ``patience`` bounds the wait for a log that lags behind; rows that
+come after it are kept in the output ``late``.
 """
 
 from __future__ import annotations
@@ -30,13 +32,12 @@ from chatlens.session import ship_package
 from chatlens.sources.schemas import CONN_EVENTS, FRAMES, SEND_REQUESTS
 from chatlens.sources.tables import read_table
 from chatlens.streaming.engine import (
+    AlignedLogs,
     BatchFolders,
     Progress,
     QueueState,
-    larger,
     new_work,
     run_stream,
-    split_sources,
     stream_logs,
 )
 
@@ -64,7 +65,8 @@ CHAT_LIST = _schema(("viewer_id", L), ("conv_id", S), ("id", L), ("sender_id", L
                     ("recipient_id", L), ("type", S), ("content", S), ("media_url", S),
                     ("timestamp", T), ("status", S))
 CHAT_LIST_DELTA = StructType(CHAT_LIST.fields + [StructField("batch_id", L, True)])
-SOCKET_LOGS = ["conn_events", "frames"]
+OPENED = _schema(("conn_id", L), ("batch_id", L))
+SOCKET_LOGS = {"conn_events": CONN_EVENTS, "frames": FRAMES}
 COMPACT_EVERY = 8
 DISCARDED = ("oversize", "no_type")
 
@@ -94,7 +96,7 @@ def frame_classify_stream_job(spark: SparkSession, root: str, work: str | None =
         folders.write_output("discarded", batch_id, classified.filter(dropped))
         folders.write_output("frames", batch_id, classified.filter(~dropped))
         classified.unpersist()
-        progress.advance(folders, batch_id, batch)
+        progress.advance(batch)
 
     stream = read_table(spark, root, "frames", streaming=True, max_files_per_trigger=max_files)
     run_stream(stream, _each_batch(process), f"{folders.work}/checkpoint")
@@ -110,7 +112,7 @@ def access_audit_stream_job(spark: SparkSession, root: str, work: str | None = N
     def process(batch: DataFrame, batch_id: int) -> None:
         progress = Progress(folders, batch_id)
         folders.write_output("audit", batch_id, attribute_requests(progress.fresh(batch), secret))
-        progress.advance(folders, batch_id, batch)
+        progress.advance(batch)
 
     stream = read_table(spark, root, "access_log", streaming=True, max_files_per_trigger=max_files)
     run_stream(stream, _each_batch(process), f"{folders.work}/checkpoint")
@@ -137,7 +139,7 @@ def send_admission_stream_job(spark: SparkSession, root: str, work: str | None =
                              admitted.filter(F.col("reason").isNotNull()).select("seq", "reason"))
         count = accepted.count()
         admitted.unpersist()
-        progress.advance(folders, batch_id, batch, counter_add=count)
+        progress.advance(batch, counter_add=count)
 
     stream = read_table(spark, root, "send_requests", streaming=True,
                         max_files_per_trigger=max_files)
@@ -149,40 +151,51 @@ def send_admission_stream_job(spark: SparkSession, root: str, work: str | None =
 
 
 class SocketStep:
-    """One micro-batch of the socket logs with the session state carried into it.
+    """The rows of the socket logs that a step may handle, with the session state carried into it.
 
-    ``sessions`` holds every session open when the batch starts or opened in
-    it, with the ends this batch reveals (null while still open): exactly
+    ``sessions`` holds every session open when the step starts or opened in
+    it, with the ends this step reveals (null while still open): exactly
     what the batch operators need to decide whether a connection is open at
-    any event of the batch.
+    any event of the step.
     """
 
-    def __init__(self, folders: BatchFolders, batch: DataFrame, batch_id: int):
-        spark = folders.spark
-        self.folders, self.batch_id = folders, batch_id
-        self.progress = Progress(folders, batch_id)
-        logs = split_sources(batch, SOCKET_LOGS, {"conn_events": CONN_EVENTS, "frames": FRAMES})
-        self.conn_events = self.progress.fresh(logs["conn_events"], "conn_events").persist()
-        self.frames = self.progress.fresh(logs["frames"], "frames").persist()
-        self.as_of = larger(self.progress.max_ts, batch.agg(F.max("ts")).first()[0])
+    def __init__(self, logs: AlignedLogs, batch: DataFrame | None, batch_id: int):
+        folders = self.folders = logs.folders
+        self.batch_id = batch_id
+        self.logs, self.progress = logs.release(batch, batch_id)
+        self.conn_events, self.frames = self.logs["conn_events"], self.logs["frames"]
+        self.as_of = self.progress.max_ts
         carried = folders.read_state("open_sessions", OPEN_STATE, before=batch_id)
-        new = sessions.opens(self.conn_events).join(carried.select("conn_id"), "conn_id",
-                                                    "left_anti")
-        opened = carried.unionByName(new.withColumn("live_seq", F.col("open_seq"))
+        self.new_opens = self._first_opens().persist()
+        opened = carried.unionByName(self.new_opens.withColumn("live_seq", F.col("open_seq"))
                                      .withColumn("live_ts", F.col("opened_at")))
         self.all_sessions = sessions.sessions_from(opened, self.conn_events, self.frames,
                                                    self.as_of).persist()
         self.sessions = self.all_sessions.select(*sessions.SESSION_COLUMNS)
-        self.new_opens = new
-        self.spark = spark
 
-    def commit(self, batch: DataFrame) -> None:
+    def _first_opens(self) -> DataFrame:
+        """Opens of connections never seen before: one that ended, or is open, is not opened again."""
+        new = sessions.opens(self.conn_events)
+        ids = new.agg(F.min("conn_id"), F.max("conn_id")).first()
+        if ids[0] is None:
+            return new
+        # Connection ids ascend with time, so this range leaves out most of what was written earlier.
+        known = self.folders.read_output("opened", OPENED).filter(
+            (F.col("batch_id") < self.batch_id) & F.col("conn_id").between(*ids))
+        return new.join(known.select("conn_id"), "conn_id", "left_anti")
+
+    def commit(self, record: bool = True) -> None:
+        """Write the state after this step, and record it as progress unless it is to be done again."""
         still = self.all_sessions.filter(F.col("end_reason").isNull()).select(
             *OPEN_STATE.fieldNames())
         self.folders.write_state("open_sessions", self.batch_id, still)
-        self.progress.advance(self.folders, self.batch_id, batch)
-        for df in (self.conn_events, self.frames, self.all_sessions):
+        self.folders.write_output("opened", self.batch_id,
+                                  self.new_opens.select("conn_id").sortWithinPartitions("conn_id"))
+        if record:
+            self.progress.save()
+        for df in (self.new_opens, self.all_sessions):
             df.unpersist()
+        self.progress.release_memory()
 
     def ended(self) -> DataFrame:
         return self.sessions.filter(F.col("end_reason").isNotNull())
@@ -216,18 +229,23 @@ class SocketStep:
         self.folders.write_state("targets", self.batch_id, kept)
 
 
-def _socket_stream(spark: SparkSession, root: str, name: str, work: str | None,
-                   max_files: int | None, step_fn) -> BatchFolders:
+def _socket_stream(spark: SparkSession, root: str, name: str, work: str | None, max_files: int | None,
+                   step_fn, schemas: dict[str, StructType] = SOCKET_LOGS,
+                   patience: float | None = None) -> BatchFolders:
+    """Run ``step_fn`` on every released part of the logs, and at last on the rows still held back."""
     ship_package(spark)
     folders = BatchFolders(spark, new_work(spark, name, work))
+    logs = AlignedLogs(folders, schemas, patience)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        step = SocketStep(folders, batch, batch_id)
+        step = SocketStep(logs, batch, batch_id)
         step_fn(step)
-        step.commit(batch)
+        step.commit()
 
-    stream = stream_logs(spark, root, SOCKET_LOGS, max_files)
-    run_stream(stream, _each_batch(process), f"{folders.work}/checkpoint")
+    run_stream(stream_logs(spark, root, list(schemas), max_files), process, f"{folders.work}/checkpoint")
+    step = SocketStep(logs, None, logs.last_step())
+    step_fn(step)
+    step.commit(record=False)
     return folders
 
 
@@ -239,13 +257,15 @@ def _open_sessions(folders: BatchFolders) -> DataFrame:
 
 
 def connection_sessions_stream_job(spark: SparkSession, root: str, work: str | None = None,
-                                   max_files: int | None = None) -> DataFrame:
+                                   max_files: int | None = None,
+                                   patience: float | None = None) -> DataFrame:
     """Sessionize streamed logs: each session is emitted once its end is known;
     sessions still open at the end of input come with null ends."""
     def step_fn(step: SocketStep) -> None:
         step.folders.write_output("sessions", step.batch_id, step.ended())
 
-    folders = _socket_stream(spark, root, "connection_sessions_stream", work, max_files, step_fn)
+    folders = _socket_stream(spark, root, "connection_sessions_stream", work, max_files, step_fn,
+                             patience=patience)
     return folders.read_output("sessions", SESSIONS).select(*sessions.SESSION_COLUMNS).unionByName(
         _open_sessions(folders))
 
@@ -264,7 +284,8 @@ def _counted(changes: DataFrame, counts: DataFrame) -> DataFrame:
 
 
 def presence_stream_job(spark: SparkSession, root: str, work: str | None = None,
-                        max_files: int | None = None) -> DataFrame:
+                        max_files: int | None = None,
+                        patience: float | None = None) -> DataFrame:
     """Open-session counts per user, one row per session start and end.
 
     A change is only decided once later events arrive (a timeout fires when
@@ -297,7 +318,8 @@ def presence_stream_job(spark: SparkSession, root: str, work: str | None = None,
         out.unpersist()
         changes.unpersist()
 
-    folders = _socket_stream(spark, root, "presence_stream", work, max_files, step_fn)
+    folders = _socket_stream(spark, root, "presence_stream", work, max_files, step_fn,
+                             patience=patience)
     emitted = folders.read_output("presence", PRESENCE).select(*PRESENCE.fieldNames())
     tail = _counted(folders.read_state("held_changes", CHANGES),
                     folders.read_state("user_counts", COUNTS))
@@ -305,7 +327,8 @@ def presence_stream_job(spark: SparkSession, root: str, work: str | None = None,
 
 
 def carry_recipient_stream_job(spark: SparkSession, root: str, work: str | None = None,
-                               max_files: int | None = None) -> DataFrame:
+                               max_files: int | None = None,
+                               patience: float | None = None) -> DataFrame:
     """Tag every streamed frame in session with its connection's target in force."""
     def step_fn(step: SocketStep) -> None:
         carried = step.carried().select("seq", "conn_id", "target_id", "is_group").persist()
@@ -313,12 +336,14 @@ def carry_recipient_stream_job(spark: SparkSession, root: str, work: str | None
         step.save_targets(carried)
         carried.unpersist()
 
-    folders = _socket_stream(spark, root, "carry_recipient_stream", work, max_files, step_fn)
+    folders = _socket_stream(spark, root, "carry_recipient_stream", work, max_files, step_fn,
+                             patience=patience)
     return folders.read_output("carried", CARRIED).select(*CARRIED.fieldNames())
 
 
 def typing_stream_job(spark: SparkSession, root: str, work: str | None = None,
-                      max_files: int | None = None) -> DataFrame:
+                      max_files: int | None = None,
+                      patience: float | None = None) -> DataFrame:
     """Fan typing notices out to the right open sessions as the logs stream in."""
     members = read_table(spark, root, "group_members")
 
@@ -330,7 +355,8 @@ def typing_stream_job(spark: SparkSession, root: str, work: str | None = None,
         step.save_targets(carried.select("seq", "conn_id", "target_id", "is_group"))
         carried.unpersist()
 
-    folders = _socket_stream(spark, root, "typing_stream", work, max_files, step_fn)
+    folders = _socket_stream(spark, root, "typing_stream", work, max_files, step_fn,
+                             patience=patience)
     return folders.read_output("typing", TYPING).select(*TYPING.fieldNames())
 
 
@@ -361,7 +387,7 @@ def offline_replay_stream_job(spark: SparkSession, root: str, work: str | None =
         queue.record(batch_id, spark.createDataFrame([], QUEUE), replayed)
         sent.unpersist()
         events.unpersist()
-        progress.advance(folders, batch_id, batch)
+        progress.advance(batch)
 
     stream = read_table(spark, root, "conn_events", streaming=True, max_files_per_trigger=max_files)
     run_stream(stream, _each_batch(process), f"{folders.work}/checkpoint")
@@ -418,7 +444,8 @@ def recent_conversations_stream_job(spark: SparkSession, root: str, work: str |
 
 
 def delivery_stream_job(spark: SparkSession, root: str, work: str | None = None,
-                        max_files: int | None = None, dispatch_socket: bool = False) -> DataFrame:
+                        max_files: int | None = None, dispatch_socket: bool = False,
+                        patience: float | None = None) -> DataFrame:
     """Continuous ingest of frames, connection events and REST sends.
 
     Per micro-batch: sessions and carried targets advance; stored socket
@@ -435,19 +462,13 @@ def delivery_stream_job(spark: SparkSession, root: str, work: str | None = None,
     users = read_table(spark, root, "chat_users")
     stored = read_table(spark, root, "messages")
     stored_max = current_max_id(stored)
-    ship_package(spark)
-    folders = BatchFolders(spark, new_work(spark, "delivery_stream", work))
-    queue = QueueState(folders, "queue", QUEUE, stored.filter(
-        F.col("status") == delivery.PENDING).select(*QUEUE.fieldNames()))
-    names = SOCKET_LOGS + ["send_requests"]
+    waiting_before = stored.filter(F.col("status") == delivery.PENDING).select(*QUEUE.fieldNames())
     deliveries_schema = _schema(("seq", L), ("conn_id", L), ("user_id", L), ("kind", S),
                                 ("message_id", L))
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        step = SocketStep(folders, batch, batch_id)
-        requests = step.progress.fresh(split_sources(
-            batch, ["send_requests"], {"send_requests": SEND_REQUESTS})["send_requests"],
-            "send_requests")
+    def step_fn(step: SocketStep) -> None:
+        folders, batch_id, requests = step.folders, step.batch_id, step.logs["send_requests"]
+        queue = QueueState(folders, "queue", QUEUE, waiting_before)
         carried = step.carried().persist()
         routed = frames.route_messages(frames.resolve_frames(carried), members)
         socket_rows = delivery.assign_status(routed, step.sessions, step.as_of).filter(
@@ -488,10 +509,9 @@ def delivery_stream_job(spark: SparkSession, root: str, work: str | None = None,
         for df in (carried, numbered, replays):
             df.unpersist()
         step.progress.counter += count
-        step.commit(batch)
 
-    stream = stream_logs(spark, root, names, max_files)
-    run_stream(stream, _each_batch(process), f"{folders.work}/checkpoint")
+    folders = _socket_stream(spark, root, "delivery_stream", work, max_files, step_fn,
+                             SOCKET_LOGS | {"send_requests": SEND_REQUESTS}, patience)
     return folders.read_output("deliveries", deliveries_schema).select(
         *deliveries_schema.fieldNames())
 

@@ -24,7 +24,9 @@ def data_root(sf: str = "sf0.01") -> str:
 def spark():
     from chatlens.session import build_session
 
-    spark = build_session("local[8]", "chatlens-tests", 8)
+    # One session runs hundreds of jobs: keep few of their plans, which otherwise fill the heap.
+    kept = dict.fromkeys(["spark.sql.ui.retainedExecutions", "spark.ui.retainedJobs", "spark.ui.retainedStages"], "20")
+    spark = build_session("local[8]", "chatlens-tests", 8, {"spark.driver.memory": "4g", **kept})
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="chatlens-test-ckpt-"))
     yield spark
     spark.stop()
