@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatlens.functions.frames_json import MAX_FRAME_BYTES
@@ -147,3 +147,37 @@ def presence(sessions: DataFrame) -> DataFrame:
                                      F.col("change") > 0, name="open_count")
     return counted.select("user_id", "conn_id", "change", "at", "open_count",
                           (F.col("open_count") > 0).alias("online"))
+
+
+def hourly_load(sessions: DataFrame, frames: DataFrame, as_of: dt.datetime | None) -> DataFrame:
+    """Peak of open sessions, users online and frames received in every hour.
+
+    A session is open from ``opened_at`` up to, not including, ``ended_at``.
+    Hours run from the first open to ``as_of``, quiet ones included.  A sweep
+    over starts and ends finds the peaks: each minute's own course is computed
+    apart, and what was open before it is carried over one row per minute.
+    """
+    ended = F.coalesce("ended_at", F.lit(as_of).cast("timestamp") + F.expr("INTERVAL 1 MICROSECOND"))
+    spans = sessions.select("user_id", "opened_at", ended.alias("ended_at")).filter("opened_at < ended_at")
+    hours = sessions.agg(F.min("opened_at").alias("first")).filter("first is not null").select(F.explode(F.sequence(
+        F.date_trunc("hour", "first"), F.date_trunc("hour", F.lit(as_of).cast("timestamp")),
+        F.expr("INTERVAL 1 HOUR"))).alias("hour"))
+    # The start of an hour is a moment too, at which nothing need change.
+    steps = (spans.select(F.col("opened_at").alias("at"), F.lit(1).alias("step"))
+             .unionByName(spans.select(F.col("ended_at").alias("at"), F.lit(-1).alias("step")))
+             .unionByName(hours.select(F.col("hour").alias("at"), F.lit(0).alias("step")))
+             .groupBy("at").agg(F.sum("step").alias("step")).withColumn("minute", F.date_trunc("minute", "at")))
+    running = F.sum("step").over(Window.partitionBy("minute").orderBy("at"))
+    minutes = steps.withColumn("open", running).groupBy("minute").agg(F.sum("step").alias("step"), F.max("open").alias("peak"))
+    before = Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    peaks = (minutes.withColumn("open", F.coalesce(F.sum("step").over(before), F.lit(0)) + F.col("peak"))
+             .groupBy(F.date_trunc("hour", "minute").alias("hour")).agg(F.max("open").alias("peak_open")))
+    online = (spans.select("user_id", F.explode(F.sequence(
+        F.date_trunc("hour", "opened_at"), F.date_trunc("hour", F.col("ended_at") - F.expr("INTERVAL 1 MICROSECOND")),
+        F.expr("INTERVAL 1 HOUR"))).alias("hour")).distinct()
+        .groupBy("hour").agg(F.count(F.lit(1)).alias("users_online")))
+    received = distinct_log(frames.select("seq", "ts")).groupBy(F.date_trunc("hour", "ts").alias("hour")).agg(
+        F.count(F.lit(1)).alias("frames"))
+    out = hours.join(peaks, "hour", "left").join(online, "hour", "left").join(received, "hour", "left")
+    return out.select("hour", *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
+                                for c in ("peak_open", "users_online", "frames")])

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlens.functions.ids import consecutive_ids, current_max_id
-from chatlens.operators import maintenance, sends
+from chatlens.operators import conversations, maintenance, sends
 from chatlens.plans.socket import SocketLogs
 from chatlens.session import work_path
-from chatlens.sources.tables import read_table, write_table, written
+from chatlens.sources.schemas import MESSAGES_BY_KIND
+from chatlens.sources.tables import read_table, read_tables, table_path, write_table, written
 
 # The time of sends that were logged without one.
 UNDATED = dt.datetime(2026, 4, 1)
@@ -49,6 +50,24 @@ def append_messages_job(spark: SparkSession, root: str, messages_out: str | None
     return new_rows
 
 
+def conversations_by_kind_job(spark: SparkSession, root: str, messages_out: str | None = None,
+                              now: dt.datetime = UNDATED) -> DataFrame:
+    """Store REST sends with the kind of their recipient, then list every user's conversations by it.
+
+    The accepted sends are appended to the folder ``messages_out``.  Stored
+    messages have no ``recipient_kind`` column; both are read through one
+    schema, in which it is null for them, so no stored message is rewritten.
+    """
+    admitted = sends.admit_sends(*read_tables(spark, root, "send_requests", "chat_users", "group_members"))
+    new_rows = sends.append_messages(sends.with_recipient_kind(admitted),
+                                     current_max_id(read_table(spark, root, "messages")), now, ["recipient_kind"])
+    target = messages_out or work_path(spark, "messages")
+    write_table(new_rows.drop("seq"), target, mode="append")
+    messages = spark.read.schema(MESSAGES_BY_KIND).parquet(table_path(root, "messages"), target)
+    groups, members = read_tables(spark, root, "chat_groups", "group_members")
+    return conversations.conversations_by_kind(messages, groups, members)
+
+
 def _numbered_sends(spark: SparkSession, root: str, out: str) -> tuple[DataFrame, DataFrame]:
     """Every send request with its reason, and the accepted ones with new message ids."""
     admitted = written(spark, sends.admit_sends(read_table(spark, root, "send_requests"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlens.functions.ids import consecutive_ids, current_max_id
-from chatlens.operators import delivery, frames, sessions
+from chatlens.operators import delivery, digests, frames, sessions
 from chatlens.operators.sends import MESSAGE_FIELDS
 from chatlens.session import work_path
 from chatlens.sources.tables import read_table, write_table, written
@@ -87,6 +87,22 @@ def presence_job(spark: SparkSession, root: str) -> DataFrame:
     return sessions.presence(SocketLogs(spark, root).sessions)
 
 
+def hourly_load_job(spark: SparkSession, root: str) -> DataFrame:
+    """Peak of open sessions, users online and frames received in every hour, for capacity planning."""
+    logs = SocketLogs(spark, root)
+    return sessions.hourly_load(logs.sessions, logs.frames, logs.horizon)
+
+
+def missed_digest_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """What every user missed since they were last connected, written as the digest table and read back."""
+    logs = SocketLogs(spark, root)
+    visits = written(spark, digests.last_visits(read_table(spark, root, "chat_users"), logs.sessions),
+                     f"{logs.work}/visits")
+    digest = digests.missed_digest(read_table(spark, root, "messages"), read_table(spark, root, "chat_groups"),
+                                   logs.members, visits)
+    return written(spark, digest, out or work_path(spark, "missed_digest"))
+
+
 def carry_recipient_job(spark: SparkSession, root: str) -> DataFrame:
     """The recipient target in force after every frame read inside its session."""
     return SocketLogs(spark, root).carried().select("seq", "conn_id", "target_id", "is_group")

@@ -30,6 +30,8 @@ MESSAGES = _schema(
     ("id", L), ("sender_id", L), ("recipient_id", L), ("type", S), ("content", S),
     ("media_url", S), ("timestamp", T), ("status", S),
 )
+# Messages that may say whether their recipient is a group or a user; null where a file has no such column.
+MESSAGES_BY_KIND = StructType([*MESSAGES.fields, StructField("recipient_kind", S, True)])
 CONN_EVENTS = _schema(("seq", L), ("conn_id", L), ("user_id", L), ("ts", T), ("kind", S))
 FRAMES = _schema(("seq", L), ("conn_id", L), ("user_id", L), ("ts", T), ("payload", S))
 SEND_REQUESTS = _schema(
