@@ -137,6 +137,22 @@ def latest_marked_within(df: DataFrame, keys: list[str], order: list[str],
         "_stretch", "_mark", "_carried", "_last")
 
 
+def next_within(df: DataFrame, keys: list[str], order: list[str], value: str, name: str) -> DataFrame:
+    """Add ``name``, the ``value`` of the next row in ``order`` within ``keys``; null at the last row.
+
+    The first column of ``order`` is a number or a time, and ascends.  The first
+    row of each stretch is carried backwards to the stretches before it.
+    """
+    staged, _ = _stretched(df, order)
+    after = Window.partitionBy(*keys).orderBy("_stretch").rowsBetween(1, 1)
+    first = F.min(F.struct(*order, F.col(value).alias("_value")))
+    out = _with_earlier(staged, keys, [first.alias("_first")], [F.max("_first").over(after).alias("_following")])
+    # Wrapped, so that a null value is told apart from no next row.
+    inside = F.lead(F.struct(F.col(value).alias("_value"))).over(_inside(keys, order))
+    beyond = F.when(F.col("_following").isNotNull(), F.struct("_following._value"))
+    return out.withColumn(name, F.coalesce(inside, beyond)["_value"]).drop("_stretch", "_following")
+
+
 def running_sum_within(df: DataFrame, keys: list[str], order: list[str], step: Column,
                        name: str) -> DataFrame:
     """Add ``name``, the sum of ``step`` up to each row in ``order`` within ``keys``.

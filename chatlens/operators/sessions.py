@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatlens.functions.frames_json import MAX_FRAME_BYTES
-from chatlens.functions.ranking import running_balance_within
+from chatlens.functions.ranking import next_within, running_balance_within
 from chatlens.sources.tables import distinct_log
 
 PONG_WAIT_SECONDS = 60
@@ -46,32 +46,17 @@ def _timeouts(pongs: DataFrame, opened: DataFrame) -> DataFrame:
     """Earliest missed pong deadline per connection, and its latest liveness point.
 
     Liveness points are the carried point (the open, for a new connection)
-    and the pongs after it.  A point misses its deadline when no later point
-    of the connection follows within 60 s.  That successor can only lie in
-    the same or the next 60 s bucket, so the test is an equi-join on
-    (connection, bucket): no connection is gathered into one task.
+    and the pongs after it.  A point misses its deadline when the next point
+    of the connection doesn't follow within 60 s.
     """
-    width = PONG_WAIT_SECONDS * 1_000_000
     later = (pongs.join(opened.select("conn_id", "live_seq"), "conn_id")
              .filter(F.col("seq") > F.col("live_seq")).select("conn_id", "seq", "ts"))
     live = opened.select("conn_id", F.col("live_seq").alias("seq"),
                          F.col("live_ts").alias("ts")).unionByName(later)
-    bucket = F.floor(F.unix_micros("ts") / width).cast("long")
-    points = live.withColumn("_b", bucket)
-    probes = points.withColumn("_b", F.explode(F.array(F.col("_b"), F.col("_b") + 1)))
     deadline = F.col("ts") + F.expr(f"INTERVAL {PONG_WAIT_SECONDS} SECONDS")
-    followers = points.select(F.col("conn_id").alias("_q_conn"), F.col("_b").alias("_q_b"),
-                              F.col("seq").alias("_q_seq"), F.col("ts").alias("_q_ts"))
-    kept = probes.join(
-        followers,
-        (F.col("conn_id") == F.col("_q_conn")) & (F.col("_b") == F.col("_q_b"))
-        & (F.col("_q_seq") > F.col("seq")) & (F.col("_q_ts") < deadline),
-        "left_semi",
-    ).select("conn_id", "seq").distinct()
-    missed = live.join(kept, ["conn_id", "seq"], "left_anti")
-    return (missed.groupBy("conn_id").agg(F.min(deadline).alias("deadline"))
-            .join(live.groupBy("conn_id").agg(F.max(F.struct("seq", "ts")).alias("_last")),
-                  "conn_id", "full"))
+    missed = F.when(F.col("next_ts").isNull() | (F.col("next_ts") >= deadline), deadline)
+    return next_within(live, ["conn_id"], ["ts", "seq"], "ts", "next_ts").groupBy("conn_id").agg(
+        F.min(missed).alias("deadline"), F.max(F.struct("seq", "ts")).alias("_last"))
 
 
 def sessions_from(opened: DataFrame, conn_events: DataFrame, frames: DataFrame,

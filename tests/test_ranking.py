@@ -49,3 +49,14 @@ def test_latest_mark_and_running_balance(skewed):
 def test_keyed_positions_run_no_job_before_the_result(spark):
     rows = spark.range(10).withColumn("k", F.raise_error(F.lit("evaluated")).cast("long"))
     ranking.positions_within(rows, ["k"], ["-id"])
+
+
+def test_next_value_crosses_stretches(spark):
+    rows = [(k % 3, k * 40_000, f"v{k}") for k in range(30)] + [(7, 5, "x"), (7, 6, None), (7, 7, "y"), (7, 1 << 20, None)]
+    df = spark.createDataFrame(rows, "key long, at long, value string").repartition(4)
+    got = {(r.key, r.at): r.after for r in ranking.next_within(df, ["key"], ["at"], "value", "after").collect()}
+    want = {}
+    for key in (0, 1, 2, 7):
+        line = sorted(r[1:] for r in rows if r[0] == key)
+        want |= {(key, at): follower[1] for (at, _), follower in zip(line, [*line[1:], (None, None)])}
+    assert got == want
