@@ -188,7 +188,7 @@ def count_words(docs: DataFrame) -> DataFrame:
     """``word_id``, ``lang``, ``word`` and its count ``n`` for every word of each language."""
     prepare(docs.sparkSession)
     words = docs.select("lang", "text").mapInArrow(_counted_words, "word_id long, lang string, word string, n long")
-    return words.groupBy("word_id").agg(F.min("lang").alias("lang"), F.min("word").alias("word"), F.sum("n").alias("n"))
+    return words.groupBy("word_id", "lang", "word").agg(F.sum("n").alias("n"))
 
 
 def count_phrases(docs: DataFrame, words: DataFrame, longest: int = LONGEST, least: int = LEAST_COUNT,
