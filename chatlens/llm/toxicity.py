@@ -8,6 +8,10 @@ for all others.  The machine's decision is linear in the subsequences of a
 piece, so it becomes one table of weights, and scoring a text looks up its
 subsequences there.
 
+Some insults begin like harmless words, so one of them says little, but clean
+texts hardly ever have several.  A second machine learns such beginnings, and a
+text is also judged by how many different words with them it has for its length.
+
 Labels mark whole texts.  For training, a toxic text is represented by the
 pieces that it shares with most other toxic texts and hardly any clean one.
 """
@@ -39,6 +43,10 @@ STRONGEST = 10
 # Weight of a subsequence for every letter it jumps over.
 GAP = 0.7
 PIECE = 10
+# Letters of a word's beginning, with the white space before it.
+BEGINNING = 7
+# Places of a text that are worked on at a time.
+SLICE = 1 << 17
 # Rows of the kernel matrix that are worked on at a time.
 BLOCK_ROWS = 4000
 
@@ -79,41 +87,84 @@ def _subsequences(letter: np.ndarray, n: int) -> Iterator[tuple[np.ndarray, np.n
         yield letter[:n] << 15 | letter[a:a + n] << 10 | letter[b:b + n] << 5 | letter[c:c + n], together[c], c
 
 
+def _piece_evidence(letter: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """What the piece at each place says, but for the last ``PIECE`` places."""
+    n = len(letter) - PIECE
+    # Subsequences by their length, then sums over all that a piece holds.
+    value, size = np.zeros((2, PIECE, n + PIECE), np.float32)
+    for code, valid, last in _subsequences(letter, n):
+        factor = np.float32(GAP ** (last - 3))
+        value[last, :n] += weights[code] * valid * factor
+        size[last, :n] += valid * (factor * factor)
+    np.cumsum(value, axis=0, out=value)
+    np.cumsum(size, axis=0, out=size)
+    total, norm, going = value[PIECE - 1, :n], size[PIECE - 1, :n], np.ones(n, bool)
+    for k in range(1, PIECE - 3):
+        going &= letter[k:n + k] > 0  # a piece ends with its word
+        total += value[PIECE - 1 - k, k:n + k] * going
+        norm += size[PIECE - 1 - k, k:n + k] * going
+    return total / np.sqrt(np.maximum(norm, 1))
+
+
+def _letter_blocks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Letters of a block of texts, kept apart by white space, and where each text starts."""
+    for _, data, offsets in words.text_blocks(texts):
+        yield np.insert(_letters(data), offsets[:-1], 0), offsets[:-1] + np.arange(len(offsets) - 1)
+
+
 def text_evidence(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
     """The strongest piece of every text, 0 for a text without any."""
     out = []
-    for _, data, offsets in words.text_blocks(texts):
-        # Texts of a block are kept apart by white space.
-        letter = np.insert(_letters(data), offsets[:-1], 0)
-        starts = offsets[:-1] + np.arange(len(offsets) - 1)
-        n = len(letter) - PIECE
-        # Subsequences by their length, then sums over all that a piece holds.
-        value, size = np.zeros((2, PIECE, n + PIECE), np.float32)
-        for code, valid, last in _subsequences(letter, n):
-            factor = np.float32(GAP ** (last - 3))
-            value[last, :n] += weights[code] * valid * factor
-            size[last, :n] += valid * (factor * factor)
-        np.cumsum(value, axis=0, out=value)
-        np.cumsum(size, axis=0, out=size)
-        total, norm, going = value[PIECE - 1, :n], size[PIECE - 1, :n], np.ones(n, bool)
-        for k in range(1, PIECE - 3):
-            going &= letter[k:n + k] > 0  # a piece ends with its word
-            total += value[PIECE - 1 - k, k:n + k] * going
-            norm += size[PIECE - 1 - k, k:n + k] * going
-        total /= np.sqrt(np.maximum(norm, 1))
-        out.append(np.maximum.reduceat(total, starts))
+    for letter, starts in _letter_blocks(texts):
+        # A long text is read in slices that overlap by more than a piece.
+        total = [_piece_evidence(letter[k:k + SLICE + 2 * PIECE], weights)[:SLICE]
+                 for k in range(0, len(letter) - PIECE, SLICE)]
+        out.append(np.maximum.reduceat(np.concatenate(total), starts))
     return np.maximum(np.concatenate(out), 0) if out else np.zeros(0)
 
 
+def _packed(letter: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Pieces at some places as numbers: ``PIECE`` letters of five bits each, up to the end of the word."""
+    piece, going = letter[places].astype(np.uint64), np.ones(len(places), bool)
+    for k in range(1, PIECE):
+        going &= letter[places + k] > 0
+        piece = piece << np.uint64(5) | letter[places + k] * going
+    return piece
+
+
+def count_beginnings(texts: pa.Array, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many different words of each text begin like an insult, and its number of words."""
+    hits, n_words = [np.zeros(0, int)], [np.zeros(0, int)]
+    for letter, starts in _letter_blocks(texts):
+        n = len(letter) - PIECE
+        places = np.flatnonzero((letter[:n] == 0) & (letter[1:n + 1] > 0) & (letter[2:n + 2] > 0) & (letter[3:n + 3] > 0))
+        text = np.searchsorted(starts, places, "right") - 1
+        bad = np.zeros(len(places), bool)
+        for k in range(0, len(places), SLICE):
+            known, which = np.unique(_beginning(_packed(letter, places[k:k + SLICE])), return_inverse=True)
+            bad[k:k + SLICE] = (_Vectors(known).evidence(weights) > 1)[which]
+        found = np.unique(np.stack([text[bad].astype(np.uint64), _packed(letter, places[bad])]), axis=1)[0]
+        hits.append(np.bincount(found.astype(int), minlength=len(starts)))
+        n_words.append(np.bincount(text, minlength=len(starts)))
+    return np.concatenate(hits), np.concatenate(n_words)
+
+
+def _beginning(pieces: np.ndarray) -> np.ndarray:
+    rest = np.uint64(5 * (PIECE - BEGINNING))
+    return pieces >> rest << rest
+
+
+def _repeated_beginnings(pieces: np.ndarray) -> np.ndarray:
+    """Beginnings that several different words of a text share, from its distinct pieces."""
+    begins, count = np.unique(_beginning(pieces[pieces >> np.uint64(5 * (PIECE - 1)) == 0]), return_counts=True)
+    return begins[count > 1]
+
+
 def _pieces(text: str) -> np.ndarray:
-    """Distinct pieces of a text's words as numbers: ``PIECE`` letters of five bits each."""
+    """Distinct pieces of a text's words as numbers."""
     letter = np.concatenate([[0], _letters(np.frombuffer(text.encode(), np.uint8))]).astype(np.uint64)
     n = len(letter) - PIECE
-    piece, going = letter[:n].copy(), np.ones(n, bool)
-    for k in range(1, PIECE):
-        going &= letter[k:n + k] > 0
-        piece = piece << np.uint64(5) | letter[k:n + k] * going
-    return words.distinct(piece[letter[3:n + 3] * letter[1:n + 1] * letter[2:n + 2] > 0])
+    return words.distinct(_packed(letter, np.flatnonzero(letter[3:n + 3] * letter[1:n + 1] * letter[2:n + 2])))
 
 
 def _counted(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -209,21 +260,84 @@ def _table(bad: np.ndarray, support: np.ndarray, good: np.ndarray, random: np.ra
                        TABLE).astype(np.float32)
 
 
+def _marks(bad_texts: list[np.ndarray], copy_of: np.ndarray, clean: np.ndarray, in_clean: np.ndarray,
+           n_clean: int) -> dict[int, float]:
+    """Pieces that mark bad texts, and how many texts each stands for."""
+    groups = [words.distinct(np.concatenate([bad_texts[k] for k in np.flatnonzero(copy_of == first)]))
+              for first in np.unique(copy_of)]
+    n_bad = len(groups)
+    shared, support = _counted(groups)
+    # A piece counts for the toxic texts it marks beyond what clean ones would lead to expect.
+    chance = np.zeros(len(shared))
+    if len(clean):
+        place = np.minimum(np.searchsorted(clean, shared), len(clean) - 1)
+        chance = np.where(clean[place] == shared, in_clean[place], 0) * n_bad / n_clean
+    support = np.where(support > 8 * chance, support - 8 * chance, 0)
+    least = 2 if n_bad > 3 else 1
+    bad: dict[int, float] = {}
+    for pieces in bad_texts:
+        votes = support[np.searchsorted(shared, pieces)]
+        for k in np.argsort(-votes, kind="stable")[:6]:
+            if votes[k] >= max(least, votes.max() / 2):
+                bad[int(pieces[k])] = float(votes[k])
+    return bad
+
+
+def _machine(bad: dict[int, float], clean: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Weights of subsequences that tell bad pieces from clean ones; all 0 without bad ones."""
+    weights = np.zeros(TABLE, np.float32)
+    if not bad:
+        return weights
+    # Clean pieces: some at random, and some that begin like the bad ones.
+    begin, ends = np.array(list(bad), np.uint64), np.uint64(5 * (PIECE - 5))
+    clean = clean[~np.isin(clean, begin)]
+    alike = clean[np.isin(clean >> ends, begin >> ends)]
+    good = words.distinct(np.concatenate([random.permutation(clean)[:15_000], random.permutation(alike)[:5000]]))
+    support = np.array(list(bad.values()))
+    for _ in range(ROUNDS):
+        weights = _table(begin, support, good, random)
+        # Next time, learn from the clean pieces that look worst too.
+        evidence = [_Vectors(clean[k:k + 10_000]).evidence(weights).astype(np.float32)
+                    for k in range(0, len(clean), 10_000)]
+        if evidence:
+            good = np.union1d(good, clean[np.argsort(-np.concatenate(evidence), kind="stable")[:4000]])
+    return weights
+
+
+def _calibrated(evidence: np.ndarray, toxic: np.ndarray, prior: np.ndarray) -> np.ndarray:
+    """Slope and offset that turn evidence into a probability (Platt's method, held near a default)."""
+    x = np.column_stack([evidence, np.ones(len(evidence))])
+    slope, ridge = prior, np.diag([0.1, 0.1])
+    for _ in range(50):
+        p = 0.5 + 0.5 * np.tanh(x @ slope / 2)
+        curve = x.T @ (x * (p * (1 - p))[:, None]) + ridge
+        slope = slope - np.clip(np.linalg.solve(curve, x.T @ (p - toxic) + ridge @ (slope - prior)), -2, 2)
+    return slope
+
+
 class Detector:
-    """Weights of subsequences, and what the strongest piece of a text says about it."""
+    """Weights of subsequences, and what a text's strongest piece and repeated beginnings say about it."""
 
     def __init__(self, texts: list[str], toxic: np.ndarray):
         random = np.random.default_rng(31)
         held, learn = np.split(random.permutation(len(texts)), [len(texts) // 4])
         self.weights, self.slope = np.zeros(TABLE, np.float32), np.array([0.0, 0.0])
+        self.beginnings, self.usual, self.repeat_slope = np.zeros(TABLE, np.float32), 1.0, np.array([0.0, -10.0])
         self._learn([texts[k] for k in learn], toxic[learn], random)
-        self._calibrate(text_evidence(pa.array([texts[k] for k in held], pa.string()), self.weights), toxic[held])
+        known = pa.array([texts[k] for k in held], pa.string())
+        evidence = text_evidence(known, self.weights)
+        self.slope = _calibrated(evidence, toxic[held], np.array([2.0, -4.0]))
+        if self.beginnings.any():
+            # Only texts that their strongest piece doesn't give away can tell what repetition means.
+            rest = _probability(self.slope, evidence) < TOXIC
+            self.repeat_slope = _calibrated(self._repetition(known)[rest], toxic[held][rest], np.array([1.0, -5.0]))
 
     def _learn(self, texts: list[str], toxic: np.ndarray, random: np.random.Generator) -> None:
         found = [_pieces(text) for text, label in zip(texts, toxic) if not label]
         n_clean = sum(len(pieces) > 0 for pieces in found)
         if not n_clean:
             return
+        repeated = [_repeated_beginnings(pieces) for pieces in found]
         clean, in_clean = _counted(found)
         bad_texts = [(text, pieces) for text, label in zip(texts, toxic) if label and len(pieces := _pieces(text))]
         if not bad_texts:
@@ -231,51 +345,33 @@ class Detector:
         # Near copies would vouch for each other's harmless words, so together they count once.
         copy_of = near_copies([text for text, _ in bad_texts])
         bad_texts = [pieces for _, pieces in bad_texts]
-        groups = [words.distinct(np.concatenate([bad_texts[k] for k in np.flatnonzero(copy_of == first)]))
-                  for first in np.unique(copy_of)]
-        n_bad = len(groups)
-        shared, support = _counted(groups)
-        # A piece counts for the toxic texts it marks beyond what clean ones would lead to expect.
-        place = np.minimum(np.searchsorted(clean, shared), len(clean) - 1)
-        chance = np.where(clean[place] == shared, in_clean[place], 0) * n_bad / n_clean
-        del place, in_clean
-        support = np.where(support > 8 * chance, support - 8 * chance, 0)
-        least = 2 if n_bad > 3 else 1
-        bad: dict[int, float] = {}
-        for pieces in bad_texts:
-            votes = support[np.searchsorted(shared, pieces)]
-            for k in np.argsort(-votes, kind="stable")[:6]:
-                if votes[k] >= max(least, votes.max() / 2):
-                    bad[int(pieces[k])] = float(votes[k])
-        if not bad:
-            return
-        # Clean pieces: some at random, and some that begin like the bad ones.
-        begin, ends = np.array(list(bad), np.uint64), np.uint64(5 * (PIECE - 5))
-        clean = clean[~np.isin(clean, begin)]
-        alike = clean[np.isin(clean >> ends, begin >> ends)]
-        good = words.distinct(np.concatenate([random.permutation(clean)[:15_000], random.permutation(alike)[:5000]]))
-        support = np.array(list(bad.values()))
-        for _ in range(ROUNDS):
-            self.weights = _table(begin, support, good, random)
-            # Next time, learn from the clean pieces that look worst too.
-            evidence = np.concatenate([_Vectors(clean[k:k + 10_000]).evidence(self.weights).astype(np.float32)
-                                       for k in range(0, len(clean), 10_000)])
-            good = np.union1d(good, clean[np.argsort(-evidence, kind="stable")[:4000]])
-
-    def _calibrate(self, evidence: np.ndarray, toxic: np.ndarray) -> None:
-        """Turn evidence into a probability (Platt's method, held near a steep default)."""
-        x = np.column_stack([evidence, np.ones(len(evidence))])
-        prior, ridge = np.array([2.0, -4.0]), np.diag([0.1, 0.1])
-        self.slope = prior
-        for _ in range(50):
-            p = 0.5 + 0.5 * np.tanh(x @ self.slope / 2)
-            curve = x.T @ (x * (p * (1 - p))[:, None]) + ridge
-            self.slope = self.slope - np.clip(np.linalg.solve(
-                curve, x.T @ (p - toxic) + ridge @ (self.slope - prior)), -2, 2)
+        marks = _marks(bad_texts, copy_of, clean, in_clean, n_clean)
+        del in_clean
+        self.weights = _machine(marks, clean, random)
+        begins = _marks([_repeated_beginnings(pieces) for pieces in bad_texts], copy_of, *_counted(repeated), n_clean)
+        clean = words.distinct(_beginning(clean[clean >> np.uint64(5 * (PIECE - 1)) == 0]))
+        self.beginnings = _machine(begins, clean, random)
+        if begins:
+            hits, n_words = count_beginnings(
+                pa.array([text for text, label in zip(texts, toxic) if not label], pa.string()), self.beginnings)
+            self.usual = (hits.sum() + 1) / (n_words.sum() + 1)
+
+    def _repetition(self, texts: pa.Array) -> np.ndarray:
+        """How surprising a text's number of bad beginnings would be in a clean text of its length."""
+        hits, n_words = count_beginnings(texts, self.beginnings)
+        expected = np.maximum(n_words * self.usual, 1e-9)
+        surprise = hits * np.log(np.maximum(hits, expected) / expected) - np.maximum(hits - expected, 0)
+        return np.minimum(surprise, 20) * (hits > 1)
 
     def __call__(self, texts: pa.Array) -> np.ndarray:
-        x = text_evidence(texts, self.weights)
-        return 0.5 + 0.5 * np.tanh((self.slope[0] * x + self.slope[1]) / 2)
+        score = _probability(self.slope, text_evidence(texts, self.weights))
+        if self.beginnings.any():
+            score = np.maximum(score, _probability(self.repeat_slope, self._repetition(texts)))
+        return score
+
+
+def _probability(slope: np.ndarray, evidence: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh((slope[0] * evidence + slope[1]) / 2)
 
 
 def _score(detector):
@@ -297,8 +393,8 @@ def train_detector(docs: DataFrame, labels: DataFrame) -> Detector:
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id``, ``score`` (likelihood of label 1) and ``predicted`` for every document.
 
-    A text is judged by its strongest piece, however long it is; null and empty
-    texts have none.  Without toxic labels nothing is predicted toxic.
+    A text is judged by its strongest piece and by insulting beginnings that it
+    repeats, however long it is; null and empty texts have none.  Without toxic labels nothing is predicted toxic.
     """
     spark = docs.sparkSession
     prepare(spark)
