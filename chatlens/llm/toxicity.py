@@ -172,7 +172,7 @@ def _counted(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     values = np.concatenate(sets)
     sets.clear()
     values.sort()
-    first = np.flatnonzero(np.append(True, values[1:] != values[:-1])).astype(np.int32)
+    first = np.flatnonzero(np.append(True, values[1:] != values[:-1])[:len(values)]).astype(np.int32)
     return values[first], np.diff(first, append=np.int32(len(values)))
 
 
@@ -275,7 +275,7 @@ def _marks(bad_texts: list[np.ndarray], copy_of: np.ndarray, clean: np.ndarray,
     support = np.where(support > 8 * chance, support - 8 * chance, 0)
     least = 2 if n_bad > 3 else 1
     bad: dict[int, float] = {}
-    for pieces in bad_texts:
+    for pieces in filter(len, bad_texts):
         votes = support[np.searchsorted(shared, pieces)]
         for k in np.argsort(-votes, kind="stable")[:6]:
             if votes[k] >= max(least, votes.max() / 2):

@@ -46,6 +46,29 @@ def test_texts_that_share_common_words_all_teach_their_insults():
     assert (detector(pa.array(insults)) >= toxicity.TOXIC).all()
 
 
+def test_insults_that_begin_like_harmless_words_are_found_by_repetition():
+    # Made-up words: one of them alone is harmless, several different ones in a short text are not.
+    random = np.random.default_rng(12)
+    ends = "ing ed er ish est ly ness ful able ous".split()
+
+    def text(insults):
+        return " ".join([made_up(random), *("wretch" + end for end in random.choice(ends, insults, replace=False))])
+
+    texts = [text(4) if k % 5 == 0 else text(int(k % 5 == 1)) for k in range(600)]
+    detector = toxicity.Detector(texts, np.array([k % 5 == 0 for k in range(600)], float))
+    scores = detector(pa.array([text(4) for _ in range(50)] + [text(1) for _ in range(50)]))
+    assert np.mean(scores[:50] >= toxicity.TOXIC) > 0.9 and np.mean(scores[50:] >= toxicity.TOXIC) < 0.1
+
+
+def test_a_long_text_is_read_in_slices():
+    random = np.random.default_rng(13)
+    weights = random.random(toxicity.TABLE).astype(np.float32)
+    parts = [made_up(random) for _ in range(3000)]
+    whole = toxicity.text_evidence(pa.array([" ".join(parts)]), weights)
+    assert len(" ".join(parts)) > 4 * toxicity.SLICE
+    assert np.allclose(whole, toxicity.text_evidence(pa.array(parts), weights).max())
+
+
 def test_only_near_copies_count_as_one():
     random = np.random.default_rng(10)
     common = made_up(random).split()
