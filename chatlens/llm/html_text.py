@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 from html import unescape
 
 import pyarrow as pa
@@ -32,19 +33,45 @@ _ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s
 _CONTAINERS = frozenset("html head body article main section div nav aside header footer form table ul ol dl "
                         "figure details dialog fieldset menu".split())
 _INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp "
-                    "small span strike strong sub sup time tt u var wbr".split())
+                    "small span strike strong sub sup time tt u var wbr "
+                    # Parts of a formula.
+                    "math mfrac mi mn mo mover mrow ms mspace msqrt mstyle msub msubsup msup mtext munder semantics".split())
 # Elements whose content is not text of the page.
-_RAW = frozenset("script style noscript template textarea title iframe object svg math select button".split())
+_RAW = frozenset("script style noscript template textarea title iframe object svg select button "
+                 "annotation annotation-xml".split())
 _ASIDE_TAGS = frozenset("head nav aside footer form dialog menu".split())
-_ASIDE_WORDS = (
-    r"(?:ads?|adverts?|advertisements?|banners?|breadcrumbs?|comments?|respond|replies|disqus|consent|"
-    r"cookies?|gdpr|footer|header|masthead|login|menu|nav|navbar|navigation|newsletter|subscribe|notices?|alerts?|"
-    r"pagination|popup|modal|promos?|related|recommended|share|sharing|sidebars?|social|sponsor(?:ed|s)?|widgets?)")
-# A whole name: "site-footer" and "share-buttons" are asides, "has-sidebar" and "comments-open" are not.
-_ASIDE_NAME = re.compile(
-    rf"(?:(?:site|global|main|primary|secondary|top|bottom|left|right)[_-]+)*{_ASIDE_WORDS}(?:[_-]+(?:{_ASIDE_WORDS}|"
-    r"area|articles|bar|block|box|buttons?|container|form|icons|inner|items?|links|list|left|posts|right|section|"
-    r"signup|wrapper|\d+))*", re.IGNORECASE)
+# Classes, ids and roles are judged by their last word that says more than where something stands.
+# These name an aside whatever comes before them ("post-comments", "article-sidebar") ...
+_ASIDE_WORDS = frozenset(
+    "ad ads adsbygoogle adsense advert adverts advertisement advertisements breadcrumb breadcrumbs comment comments "
+    "consent cookie cookies disqus footer gdpr menu nav navbar navigation newsletter pagination popup promo promos "
+    "replies share sharing sidebar sidebars sponsored subscribe".split())
+# ... and these only on their own or for a whole site ("site-header", but not "post-header").
+_SITE_WORDS = frozenset(
+    "alert alerts banner banners complementary contentinfo header login masthead modal notice notices recommended "
+    "related respond social sponsor sponsors widget widgets".split())
+_SITE = frozenset("site global main primary secondary top bottom left right".split())
+_PLACES = frozenset(
+    "area articles bar block box button buttons container form icons inner item items left link links list posts "
+    "right section signup slot unit wrapper zone".split())
+# "has-sidebar" and "category-social" describe what is around or inside.
+_STATES = frozenset("has with without no not is hide show category tag type format".split())
+_OWN_HEADER = frozenset(["header", "banner", "masthead"])
+
+
+@lru_cache(1 << 14)
+def _names_aside(name: str, inside_article: bool) -> bool:
+    """Whether a class, id or role names something beside the article; an article's own header is part of it."""
+    parts = [part for part in re.split(r"[_-]+", name.lower()) if part and not part.isdigit()]
+    while len(parts) > 1 and parts[-1] in _PLACES:
+        parts.pop()
+    if not parts or _STATES.intersection(parts[:-1]):
+        return False
+    *before, last = parts
+    if last in _ASIDE_WORDS:
+        return True
+    return (last in _SITE_WORDS and all(part in _SITE | _SITE_WORDS | _ASIDE_WORDS for part in before)
+            and not (inside_article and last in _OWN_HEADER and not before))
 
 
 @dataclass
@@ -74,7 +101,7 @@ def _container(tag: str, attributes: str, inside_article: bool) -> tuple[str, bo
     names = re.sub(r"\d+", "#", named.get("class", "")).split()
     aside = (tag in _ASIDE_TAGS or tag == "header" and not inside_article
              or tag not in ("html", "body", "article", "main")
-             and any(_ASIDE_NAME.fullmatch(name) for value in named.values() for name in value.split()))
+             and any(_names_aside(name, inside_article) for value in named.values() for name in value.split()))
     return ".".join([tag, *names[:2]]), aside
 
 
@@ -127,7 +154,7 @@ def read_page(html: str) -> Page:
                 if name == "body":
                     del stack[2 if len(stack) > 1 and stack[1][1] == "html" else 1:]
                 parent = stack[-1][0]
-                step, aside = _container(name, tag[3], "article" in page.paths[parent] or "main" in page.paths[parent])
+                step, aside = _container(name, tag[3], any(outer in ("article", "main") for _, outer in stack))
                 page.paths.append(f"{page.paths[parent]}/{step}")
                 page.parents.append(parent)
                 page.asides.append(aside or page.asides[parent])

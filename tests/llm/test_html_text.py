@@ -49,6 +49,27 @@ def test_names_of_containers_around_the_article_lose_nothing(html):
     assert text_under(page, proposal(page)[0]) == "long text"
 
 
+@pytest.mark.parametrize("aside", [
+    "post-comments", "user-comments", "article-sidebar", "ad-slot", "adsbygoogle", "site-header", "share-buttons",
+    "left_nav", "related-posts", "comment-list"])
+def test_asides_are_known_by_the_last_word_of_their_name(aside):
+    for frame in ("<article>%s</article>", "<div class='main-wrapper'>%s</div>"):
+        page = read_page(frame % f"<p>long text</p><div class='{aside}'>x</div>")
+        assert text_under(page, proposal(page)[0]) == "long text"
+
+
+@pytest.mark.parametrize("html, text", [
+    ("<article><div class='header'><h1>Title</h1></div><p>long text</p></article>", "Title long text"),
+    ("<article><header class='header'><h2>Title</h2></header><p>long text</p></article>", "Title long text"),
+    ("<div class='main-wrapper'><header>Site</header><div><p>long text</p></div></div>", "long text"),
+    ("<article>so <math><mi>a</mi><mo>=</mo><msup><mi>b</mi><mn>2</mn></msup></math> holds</article>", "so a=b2 holds"),
+    ("<div><div class='post-header'><h1>Title</h1></div><p>long text</p></div>", "Title long text"),
+])
+def test_headers_of_articles_and_formulas_are_text(html, text):
+    page = read_page(html)
+    assert text_under(page, proposal(page)[0]) == text
+
+
 def test_pages_have_one_vote_each_and_keep_most_of_their_text(spark):
     table = "<article><p>lead</p><table><tr><td>%s</table></article>"
     listed = "<section><table><tr><td>%s</table></section>"
