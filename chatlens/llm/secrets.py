@@ -10,7 +10,9 @@ them, and reported only where the parts of one credential stand together.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 import pyarrow as pa
@@ -31,9 +33,10 @@ _ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]
 _NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
-_WEAK_SECRET = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[^\s]*[0-9])(?=[^\s]*[a-z])(?=[^\s]*[A-Z])"
-                          r"[A-Za-z0-9+/_-]{20,}={0,2}(?![A-Za-z0-9+/_=-])")
-_ENDPOINT = re.compile(r"\b[a-z][a-z0-9+]*://[^\s\"'<>]+")
+# A whole run of such characters; it must also hold a digit, a small and a capital letter.
+_WEAK_SECRET = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{20,}+={0,2}(?![A-Za-z0-9+/_=-])")
+_MIXED = [re.compile(letters) for letters in ("[0-9]", "[a-z]", "[A-Z]")]
+_ENDPOINT = re.compile(r"\b[a-z][a-z0-9+]{0,30}://[^\s\"'<>]+")
 
 FOUND = pa.list_(pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("stop", pa.int64())]))
 _FOUND_DDL = "array<struct<start:bigint,kind:int,stop:bigint>>"
@@ -55,9 +58,11 @@ def weak_spans(text: str, strong: list[tuple[int, int, int]]) -> list[tuple[int,
     """Candidates that need an access identifier near them; none in a text without one."""
     if not any(kind == 1 for _, kind, _ in strong):
         return []
-    weak = [(m.start(), 3, m.end()) for m in _WEAK_SECRET.finditer(text)]
+    weak = [(m.start(), 3, m.end()) for m in _WEAK_SECRET.finditer(text) if all(kind.search(m[0]) for kind in _MIXED)]
     weak += [(m.start(), 4, m.end()) for m in _ENDPOINT.finditer(text)]
-    return sorted(w for w in weak if not any(s < w[2] and w[0] < e for s, _, e in strong))
+    starts, reach = [s for s, _, _ in strong], [0, *accumulate((e for _, _, e in strong), max)]
+    # Free of strong ones: all that start before its end have stopped by its start.
+    return sorted(w for w in weak if reach[bisect_left(starts, w[2])] <= w[0])
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,6 +1,9 @@
 import re
+import time
 
-from chatlens.llm.secrets import KINDS, SCOPE, find_secrets, redact_secrets
+import pytest
+
+from chatlens.llm.secrets import KINDS, SCOPE, find_secrets, redact_secrets, strong_spans, weak_spans
 
 # Credentials made up for these tests.
 ACCESS = "AKIA" + "Q7" * 8
@@ -33,3 +36,18 @@ def test_redaction_leaves_no_finding_and_other_rows_alone(spark):
     assert got[1:3] == [rows[1], rows[2]]
     assert got[3] == got[4] and re.fullmatch(r"\[access\] \[secret\]", got[3].text)
     assert redact_secrets(docs).schema == docs.schema
+
+
+@pytest.mark.parametrize("run", ["\u5b57", "a+", "aB3", "aB3=", "AKIA", "secret", "a://", f"{ACCESS} {WEAK} "])
+def test_a_million_characters_take_seconds(run):
+    text = f"{ACCESS} " + run * (1_000_000 // len(run))
+    start = time.process_time()
+    strong = strong_spans(text)
+    weak_spans(text, strong)
+    assert time.process_time() - start < 10
+
+
+def test_weak_parts_never_overlap_strong_ones():
+    text = f"{ACCESS} token={WEAK} {WEAK} x://{'ab' * 20} x://y"
+    strong = strong_spans(text)
+    assert [text[s:e] for s, _, e in weak_spans(text, strong)] == [WEAK, "x://y"]
