@@ -62,21 +62,50 @@ def sessions_at(events: DataFrame, sessions: DataFrame, event_key: str, ts_col:
     """
     if horizon is None:
         horizon = events.agg(F.max(ts_col)).first()[0]
-    side = sessions.select(
+    side = _by_bucket(sessions.select(
         F.col(session_key).alias("s__key"),
         *[F.col(c).alias("s_" + c) for c in SESSION_COLS],
         *[F.col(c).alias("s_" + c) for c in keep if c not in SESSION_COLS],
-    )
+    ), horizon, width)
+    return _open_at(events, side, event_key, ts_col, seq_col, extra, width, how)
+
+
+def member_sessions_at(events: DataFrame, members: DataFrame, sessions: DataFrame, group_col: str, ts_col: str,
+                       seq_col: str | None = None, extra: Column | None = None, horizon=None,
+                       width: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Pair each event of a group with every open session of every member who had joined by then.
+
+    The (group, time bucket) pairs that have events drive the join: only their
+    members are looked up, and only in those buckets, so idle groups and idle
+    hours cost nothing.  Columns come out as in :func:`sessions_at`, with
+    ``s_user_id`` and ``s_joined_at``.
+    """
+    if horizon is None:
+        horizon = events.agg(F.max(ts_col)).first()[0]
+    busy = events.select(F.col(group_col).alias("s__key"), time_bucket(F.col(ts_col), width).alias("s__bucket")).distinct()
+    audience = members.select(F.col("group_id").alias("s__key"), F.col("user_id").alias("s_user_id"),
+                              F.col("joined_at").alias("s_joined_at")).join(busy, "s__key")
+    opened = _by_bucket(sessions.select(F.col("user_id").alias("s_user_id"),
+                                        *[F.col(c).alias("s_" + c) for c in SESSION_COLS]), horizon, width)
+    joined = F.col("s_joined_at") <= F.col(ts_col)
+    return _open_at(events, audience.join(opened, ["s_user_id", "s__bucket"]), group_col, ts_col, seq_col,
+                    joined if extra is None else joined & extra, width, "inner")
+
+
+def _by_bucket(side: DataFrame, horizon, width: int) -> DataFrame:
+    """Sessions (columns prefixed ``s_``) once for every time bucket they overlap."""
     opened = time_bucket(F.col("s_opened_at"), width)
+    end = F.col("s_ended_at")
     if horizon is not None:
-        end = F.coalesce(F.col("s_ended_at"), F.lit(horizon).cast("timestamp"))
-    else:
-        end = F.col("s_ended_at")
-    side = side.withColumn(
+        end = F.coalesce(end, F.lit(horizon).cast("timestamp"))
+    return side.withColumn(
         "s__bucket",
-        F.explode(F.sequence(opened, F.greatest(F.coalesce(time_bucket(end, width), opened),
-                                                opened))),
-    )
+        F.explode(F.sequence(opened, F.greatest(F.coalesce(time_bucket(end, width), opened), opened))))
+
+
+def _open_at(events: DataFrame, side: DataFrame, event_key: str, ts_col: str, seq_col: str | None,
+             extra: Column | None, width: int, how: str) -> DataFrame:
+    """Join events with bucketed sessions of the same key that are open at them."""
     probe = events.withColumn("_bucket", time_bucket(F.col(ts_col), width))
     test = (open_by_seq(F.col(seq_col), F.col(ts_col), "s_") if seq_col
             else open_by_time(F.col(ts_col), "s_"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatlens.functions.intervals import sessions_at
+from chatlens.functions.intervals import member_sessions_at, sessions_at
 from chatlens.functions.ranking import positions_within, running_sum_within
 from chatlens.operators.frames import TYPING, group_first_join
 from chatlens.sources.tables import distinct_log
@@ -23,13 +23,6 @@ SENT = "SENT"
 DELIVERED = "DELIVERED"
 
 
-def _member_sessions(members: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Sessions keyed by the groups their user belongs to (members joined to sessions first)."""
-    return members.select("group_id", "user_id", "joined_at").join(
-        sessions, "user_id"
-    )
-
-
 def online_at(events: DataFrame, sessions: DataFrame, user_col: str, ts_col: str,
               seq_col: str | None = None, horizon=None) -> DataFrame:
     """Events whose ``user_col`` has at least one session open at them."""
@@ -68,12 +61,9 @@ def fan_out_group(messages: DataFrame, members: DataFrame, sessions: DataFrame,
     """Every session open at a group message's time of every member who had
     joined by then, the sender included when a member; nothing is queued."""
     group, _ = group_messages(messages, members)
-    pairs = sessions_at(
+    pairs = member_sessions_at(
         group.select(F.col("id").alias("message_id"), "recipient_id", "timestamp"),
-        _member_sessions(members, sessions), "recipient_id", "timestamp",
-        session_key="group_id", keep=("user_id", "joined_at"),
-        extra=F.col("s_joined_at") <= F.col("timestamp"), horizon=horizon,
-    )
+        members, sessions, "recipient_id", "timestamp", horizon=horizon)
     return pairs.select("message_id", F.col("s_conn_id").alias("conn_id"),
                         F.col("s_user_id").alias("user_id"))
 
@@ -106,14 +96,9 @@ def fan_out_typing(routed: DataFrame, members: DataFrame, sessions: DataFrame,
     typing = routed.filter((F.col("type") == TYPING) & F.col("recipient_id").isNotNull()).select(
         "seq", "sender_id", "recipient_id", F.coalesce("group_id", F.lit(0)).alias("group_id"),
         "timestamp", "route")
-    to_group = sessions_at(
-        typing.filter(F.col("route") == "group"), _member_sessions(members, sessions),
-        "recipient_id", "timestamp", seq_col="seq", session_key="group_id",
-        keep=("user_id", "joined_at"),
-        extra=(F.col("s_joined_at") <= F.col("timestamp"))
-        & (F.col("s_user_id") != F.col("sender_id")),
-        horizon=horizon,
-    )
+    to_group = member_sessions_at(
+        typing.filter(F.col("route") == "group"), members, sessions, "recipient_id", "timestamp", seq_col="seq",
+        extra=F.col("s_user_id") != F.col("sender_id"), horizon=horizon)
     to_user = sessions_at(typing.filter(F.col("route") == "direct"), sessions, "recipient_id",
                           "timestamp", seq_col="seq", keep=("user_id",), horizon=horizon)
     cols = ["seq", F.col("s_conn_id").alias("conn_id"), F.col("s_user_id").alias("user_id"),
