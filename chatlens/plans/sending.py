@@ -91,7 +91,7 @@ def rest_send_batch_job(spark: SparkSession, root: str, out: str | None = None)
 
     Writes under ``out``: ``messages`` (the appended rows), ``deliveries``
     (one row per send and open connection: where each frame goes) and
-    ``frames`` (each delivery's wire JSON line, a text folder).  Returns one row per request with
+    ``frames`` (each delivery's wire JSON line, a folder of gzipped text).  Returns one row per request with
     its reason, new message id and delivery count.
     """
     out = out or work_path(spark, "rest_send")
@@ -100,10 +100,14 @@ def rest_send_batch_job(spark: SparkSession, root: str, out: str | None = None)
     _append(numbered, f"{out}/messages")
     deliveries = written(spark, sends.rest_deliveries(numbered, logs.members, logs.sessions),
                          f"{out}/deliveries")
-    lines = deliveries.join(numbered.drop("reason"), ["seq", "message_id"]).select(
-        maintenance.wire_line(id_col="message_id").alias("value"))
-    write_table(lines, f"{out}/frames", fmt="text")
-    counts = deliveries.groupBy("seq").agg(F.count(F.lit(1)).alias("deliveries"))
+    # A message to a large channel has one line for all of its deliveries, so only their number is shuffled.
+    sent = written(spark, deliveries.groupBy("seq", "message_id").agg(F.count(F.lit(1)).alias("deliveries")),
+                   f"{out}/work/sent")
+    lines = (sent.join(numbered.drop("reason"), ["seq", "message_id"])
+             .select("deliveries", maintenance.wire_line(id_col="message_id").alias("value"))
+             .select("value", F.explode(F.sequence(F.lit(1).cast("long"), "deliveries"))).select("value"))
+    write_table(lines, f"{out}/frames", fmt="text", compression="gzip")
+    counts = sent.groupBy("seq").agg(F.sum("deliveries").alias("deliveries"))
     return (admitted.select("seq", "reason")
             .join(numbered.select("seq", "message_id"), "seq", "left")
             .join(counts, "seq", "left")
