@@ -8,7 +8,9 @@ task, and a multikey quicksort splits them by one word at a time into smaller,
 equal and larger.  Parts that are too small to hold a frequent phrase are given
 up at once.
 
-Words are handled as 64-bit hashes of the word and its language.
+Words are handled as 64-bit hashes of the word and its language.  Those that make
+up most of the text get short numbers while suffixes are stored and shuffled,
+which take half the space.
 """
 
 from __future__ import annotations
@@ -43,6 +45,8 @@ MERGED_SUFFIXES = 1 << 19
 # Suffixes that one task sorts, and above which a pair of leading words is counted by Spark instead.
 SORTED_SUFFIXES = 1 << 20
 _PLAIN_SORT = 4096
+# A word that is at least this part of all words gets a short number, so there are never more of them.
+SHORT_IDS = 1 << 18
 
 
 def _columns(longest: int) -> list[str]:
@@ -139,7 +143,53 @@ def _merged(columns: list[np.ndarray], weights: np.ndarray) -> pa.RecordBatch:
                                       names=[*_columns(len(columns)), "n"])
 
 
-def _suffixes(frequent, longest: int):
+class ShortIds:
+    """Numbers from 1 for the most common word ids; other ids stay as they are."""
+
+    def __init__(self, common: np.ndarray):
+        self.common = np.sort(common)
+
+    def shorten(self, ids: np.ndarray) -> np.ndarray:
+        if not len(self.common):
+            return ids
+        at = np.minimum(np.searchsorted(self.common, ids), len(self.common) - 1)
+        return np.where(self.common[at] == ids, at + 1, ids)
+
+    def restore(self, ids: np.ndarray) -> np.ndarray:
+        ids, short = ids.copy(), (ids > 0) & (ids <= len(self.common))
+        ids[short] = self.common[ids[short] - 1]
+        return ids
+
+
+def _short_ids(words: DataFrame):
+    """Broadcast ``ShortIds`` of the words that are common enough."""
+    total = words.agg(F.sum("n")).first()[0] or 0
+    common = words.where(F.col("n") * SHORT_IDS >= total).select("word_id").toArrow()
+    return words.sparkSession.sparkContext.broadcast(ShortIds(common["word_id"].to_numpy()))
+
+
+def _shortened(short):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(short.value.shorten(batch["word_id"].to_numpy()))], names=["word_id"])
+    return run
+
+
+def _phrases(words: np.ndarray, counts: np.ndarray, short) -> pa.RecordBatch:
+    """Phrases of one length, a row of ``words`` each, by their full word ids."""
+    offsets = np.arange(len(words) + 1, dtype=np.int32) * words.shape[1]
+    return pa.RecordBatch.from_arrays([
+        pa.ListArray.from_arrays(offsets, short.value.restore(words.ravel())), pa.array(counts)], names=["phrase", "f"])
+
+
+def _restored(short, length: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _phrases(np.stack([batch[c].to_numpy() for c in _columns(length)], 1), batch["f"].to_numpy(), short)
+    return run
+
+
+def _suffixes(frequent, short, longest: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
@@ -148,7 +198,7 @@ def _suffixes(frequent, longest: int):
                 starts, _ = word_spans(data, offsets, _WORDS)
                 # A suffix ends with its piece, its text, or before a word that is too rare for any phrase.
                 piece = np.cumsum(_ENDS[data], dtype=np.int64)[starts] + np.repeat(np.arange(len(counts)), counts)
-                ids[~frequent.value(ids)] = 0
+                ids = np.where(frequent.value(ids), short.value.shorten(ids), 0)
                 columns = [ids]
                 for k in range(1, longest):
                     word = np.zeros_like(ids)
@@ -167,7 +217,7 @@ def _suffixes(frequent, longest: int):
     return run
 
 
-def _frequent(longest: int, least: int):
+def _frequent(short, longest: int, least: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = list(batches)
         if not held:
@@ -177,10 +227,7 @@ def _frequent(longest: int, least: int):
         for length, (rows, counts) in enumerate(prefix_counts(columns, table["n"].to_numpy(), least), 1):
             rows, counts = (x[columns[length - 1][rows] != 0] for x in (rows, counts))
             if length > 1 and len(rows):
-                phrase = np.stack([c[rows] for c in columns[:length]], 1)
-                yield pa.RecordBatch.from_arrays([
-                    pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * length, phrase.ravel()),
-                    pa.array(counts)], names=["phrase", "f"])
+                yield _phrases(np.stack([c[rows] for c in columns[:length]], 1), counts, short)
     return run
 
 
@@ -195,25 +242,26 @@ def count_phrases(docs: DataFrame, words: DataFrame, longest: int = LONGEST, lea
                   most_sorted: int = SORTED_SUFFIXES) -> DataFrame:
     """``phrase`` (array of word ids) and count ``f`` of phrases of two words and more that occur ``least`` times."""
     frequent = key_filter(words.where(F.col("n") >= least).select("word_id"), "word_id")
-    names = _columns(longest)
+    short, names = _short_ids(words), _columns(longest)
     suffixes = stored(docs.select("lang", "text").mapInArrow(
-        _suffixes(frequent, longest), ", ".join(f"{c} long" for c in [*names, "n"])), "suffixes")
+        _suffixes(frequent, short, longest), ", ".join(f"{c} long" for c in [*names, "n"])), "suffixes")
     # So many suffixes may begin with one pair of words that no task can sort them; Spark adds those up.
     # A pair is never more frequent than its words, of which few are frequent enough.
     leading = names[:2]
-    common, crowds = words.where(F.col("n") > most_sorted), suffixes
+    common = words.where(F.col("n") > most_sorted).select("word_id").mapInArrow(_shortened(short), "word_id long")
+    crowds = suffixes
     for name in leading:
         crowds = crowds.join(F.broadcast(common.select(F.col("word_id").alias(name))), name, "left_semi")
     heavy = stored(crowds.groupBy(*leading).count().where(F.col("count") > most_sorted).select(*leading), "heavy_pairs")
     tasks = max(-(-suffixes.count() // most_sorted), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     phrases = suffixes.join(heavy, leading, "left_anti").repartition(tasks, *leading).mapInArrow(
-        _frequent(longest, least), "phrase array<long>, f long")
+        _frequent(short, longest, least), "phrase array<long>, f long")
     if not heavy.isEmpty():
         crowded = suffixes.join(F.broadcast(heavy), leading)  # at most one row for ``most_sorted`` suffixes
         for length in range(2, longest + 1):
             found = crowded.where(F.col(names[length - 1]) != 0).groupBy(*names[:length]).agg(F.sum("n").alias("f"))
-            phrases = phrases.unionByName(found.where(F.col("f") >= least).select(
-                F.array(*names[:length]).alias("phrase"), "f"))
+            phrases = phrases.unionByName(found.where(F.col("f") >= least).mapInArrow(
+                _restored(short, length), "phrase array<long>, f long"))
     return stored(phrases, "phrases")
 
 
@@ -236,8 +284,9 @@ def mine_collocations(docs: DataFrame, longest: int = LONGEST, least: int = LEAS
     cuts = (phrases.select("phrase", F.col("f").alias("a"), F.explode(F.sequence(F.lit(1), F.size("phrase") - 1)).alias("k"))
             .withColumn("first", F.slice("phrase", F.lit(1), F.col("k")))
             .withColumn("rest", F.slice("phrase", F.col("k") + 1, F.size("phrase"))))
-    cuts = (cuts.join(counts.select(F.col("phrase").alias("first"), F.col("f").alias("l")), "first")
-            .join(counts.select(F.col("phrase").alias("rest"), F.col("f").alias("r")), "rest"))
+    # Phrases grow with the texts: merged, no side of these joins is gathered in the driver to be broadcast.
+    cuts = (cuts.join(counts.select(F.col("phrase").alias("first"), F.col("f").alias("l")).hint("merge"), "first")
+            .join(counts.select(F.col("phrase").alias("rest"), F.col("f").alias("r")).hint("merge"), "rest"))
     # Products of three counts need more than 64 bits.
     a, l, r = (F.col(c).cast("decimal(18,0)") for c in "alr")
     score = F.call_function("div", a * a * F.lit(1_000_000).cast("decimal(7,0)"), l * r)
@@ -247,14 +296,14 @@ def mine_collocations(docs: DataFrame, longest: int = LONGEST, least: int = LEAS
         F.sequence(F.lit(1), F.size("phrase") - size + 1), lambda start: F.slice("phrase", start, size))))
     covered = (phrases.where(F.size("phrase") > 2).select(F.explode(inner).alias("phrase"), "f")
                .groupBy("phrase").agg(F.max("f").alias("longer")))
-    kept = stored(best.join(covered, "phrase", "left").where(
+    kept = stored(best.join(covered.hint("merge"), "phrase", "left").where(
         F.coalesce(100 * F.col("longer") < COVERED_PERCENT * F.col("a"), F.lit(True))), "collocations")
     # Words are looked up by their ids and put together again.
     named = kept.select("phrase", F.posexplode("phrase").alias("at", "word_id")).join(
-        frequent.select("word_id", "lang", "word"), "word_id").groupBy("phrase").agg(
+        frequent.select("word_id", "lang", "word").hint("merge"), "word_id").groupBy("phrase").agg(
         F.min("lang").alias("lang"), F.array_sort(F.collect_list(F.struct("at", "word"))).alias("words"))
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
-    out = kept.join(named, "phrase").select(
+    out = kept.join(named.hint("merge"), "phrase").select(
         "lang", F.array_join("words.word", " ").alias("phrase"), "a", "l", "r", "score")
     ranked = positions_within(out, ["lang"], ["-score", "-a", "phrase"], "rank", dtype="long")
     return ranked.where(F.col("rank") <= most_ranked).join(totals, "lang").select(

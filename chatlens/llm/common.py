@@ -50,14 +50,14 @@ class KeyFilter:
 
 def key_filter(keys: DataFrame, column: str):
     """Broadcast ``KeyFilter`` of a long column (the low bits of a key choose its place)."""
-    place = F.col(column).bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
-    # One row per 32 bits of the filter at most, whatever the number of keys.
-    parts = (keys.select(F.shiftright(place, 5).alias("word"),
-                         F.expr(f"shiftleft(1L, cast({column} & 31 as int))").alias("bit"))
-             .groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas())
-    bits = np.zeros(1 << (FILTER_BITS - 5), np.uint32)
-    bits[parts["word"].to_numpy(np.int64)] = parts["bits"].to_numpy(np.int64).astype(np.uint32)
-    return keys.sparkSession.sparkContext.broadcast(KeyFilter(bits.view(np.uint8)))
+    place = F.col(column).bitwiseAND(F.lit((1 << FILTER_BITS) - 1)) + 1  # bitmaps count from 1
+    # Tasks make the bitmaps, so the driver gets 4 KB for each 32,768 places, whatever the number of keys.
+    parts = (keys.select(F.bitmap_bucket_number(place).alias("bucket"), F.bitmap_bit_position(place).alias("bit"))
+             .where("bucket is not null").groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits")).toArrow())
+    bits = np.zeros((1 << (FILTER_BITS - 15), 4096), np.uint8)
+    for bucket, part in zip(parts["bucket"].to_pylist(), parts["bits"]):
+        bits[bucket - 1] = np.frombuffer(part.as_buffer(), np.uint8)
+    return keys.sparkSession.sparkContext.broadcast(KeyFilter(bits.ravel()))
 
 
 def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

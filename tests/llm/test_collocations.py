@@ -86,5 +86,15 @@ def test_quicksort_counts_every_frequent_beginning():
             assert len(got) == len(rows) and got == {p: n for p, n in want.items() if n >= least}
 
 
+def test_common_words_have_short_ids_in_suffixes(spark, monkeypatch):
+    found = {}
+    monkeypatch.setattr(collocations, "stored", lambda df, name: found.setdefault(name, df))
+    docs = spark.createDataFrame([("en", "new york city " * 20, "", "")], SCHEMA)
+    words = collocations.count_words(docs)
+    phrases = collocations.count_phrases(docs, words).collect()
+    assert all(0 <= word <= 3 for row in found["suffixes"].collect() for word in row[:3])
+    assert {word for row in phrases for word in row["phrase"]} == {row["word_id"] for row in words.collect()}
+
+
 def test_empty_table(spark):
     assert collocations.mine_collocations(spark.createDataFrame([], SCHEMA)).count() == 0
